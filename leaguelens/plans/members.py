@@ -69,7 +69,11 @@ def player_data(t: Tables) -> DataFrame:
     )
 
 
+# Fields of the player document served inside the one-element array.
+PLAYER_DOC = ["player_id", "team", "full_name", "position", "number", "fantasy_positions", "news_updated", "sport", "active"]
+
+
 def players_documents(t: Tables, data: DataFrame | None = None) -> DataFrame:
     """Per player, the player document wrapped in a one-element array (no aggregation)."""
     d = data if data is not None else player_data(t)
-    return d.select("player_id", F.array(F.struct(*d.columns)).alias("player_data"))
+    return d.select("player_id", F.array(F.struct(*PLAYER_DOC)).alias("player_data"))

@@ -4,8 +4,8 @@ A transaction row carries ten numbered player slots.  All slot logic runs
 as higher-order array functions on the row itself (``filter``,
 ``transform``, ``map_from_entries``), so a transaction never has to be
 exploded and regrouped: the only shuffle is the latest-row reduction.
-The game week comes from a range lookup against the season calendar with
-an equality on the season, which plans as a hash join, not a nested loop.
+The game week is date arithmetic on the season calendar, so no calendar
+table is joined at all.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.functions import blank_null, first_non_blank, is_blank, parse_key_part, to_long
+from leaguelens.functions import first_non_blank, is_blank, to_long
 from leaguelens.operators import latest_per_key
-from leaguelens.sources.calendar import season_calendar_for, season_of
+from leaguelens.sources.calendar import week_containing
 from leaguelens.tables import Tables
 
 SLOTS = range(1, 11)
@@ -102,8 +102,7 @@ def league_transaction(t: Tables) -> DataFrame:
     creator = F.split_part(first_non_blank("player_destination_team_key_1", "player_destination_team_key_2"), F.lit("."), F.lit(5))
     ts = to_long("timestamp")
     day = F.to_date(F.timestamp_seconds(ts))
-    cal = season_calendar_for(t)
-    base = tx.select(
+    return tx.select(
         F.col("league_key").alias("league_id"),
         F.col("transaction_key").alias("transaction_id"),
         _transaction_type().alias("type"),
@@ -111,8 +110,7 @@ def league_transaction(t: Tables) -> DataFrame:
         creator.alias("creator"),
         ts.alias("created"),
         ts.alias("transaction_updated"),
-        day.alias("_day"),
-        season_of(day).alias("_season"),
+        week_containing(day).alias("leg"),
         _entries_map(pick("adds")).alias("adds"),
         _entries_map(pick("drops")).alias("drops"),
         roster_ids.alias("roster_ids"),
@@ -122,29 +120,6 @@ def league_transaction(t: Tables) -> DataFrame:
         F.struct(F.col("faab_bid").alias("waiver_bid")).alias("settings"),
         F.lit(None).cast("string").alias("metadata"),
     )
-    joined = base.join(
-        F.broadcast(cal),
-        (base["_season"] == cal["season"]) & base["_day"].between(cal["week_start"], cal["week_end"]),
-        "left",
-    )
-    return joined.select(
-        "league_id",
-        "transaction_id",
-        "type",
-        "status",
-        "creator",
-        "created",
-        "transaction_updated",
-        F.col("week").alias("leg"),
-        "adds",
-        "drops",
-        "roster_ids",
-        "consenter_ids",
-        "waiver_budget",
-        "draft_picks",
-        "settings",
-        "metadata",
-    )
 
 
 def league_transactions(t: Tables, docs: DataFrame | None = None) -> DataFrame:
@@ -165,5 +140,3 @@ def _by_order(a: Column, b: Column) -> Column:
     # are not orderable.
     return F.when(a["_o"] < b["_o"], -1).when(a["_o"] > b["_o"], 1).otherwise(0)
 
-
-__all__ = ["league_transaction", "league_transactions", "blank_null", "parse_key_part"]

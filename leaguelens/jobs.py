@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.plans import brackets, drafts, leagues, lineups, members, scoring, standings, transactions
-from leaguelens.tables import load_tables
+from leaguelens.functions import to_int
+from leaguelens.operators import maintenance
+from leaguelens.plans import brackets, catalog, drafts, leagues, lineups, members, scoring, standings, transactions
+from leaguelens.session import work_folder
+from leaguelens.sources import calendar, files, keys
+from leaguelens.tables import SNAPSHOT_TABLES, TS, load_tables
 
 
 def weekly_rankings(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +160,105 @@ def losers_bracket(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_bracket_ids(spark: SparkSession, root: str) -> DataFrame:
     return brackets.assign_bracket_ids(load_tables(spark, root))
+
+
+def distinct_player_keys(spark: SparkSession, root: str) -> DataFrame:
+    return keys.distinct_player_keys(load_tables(spark, root).rosters)
+
+
+def batch_keys(spark: SparkSession, root: str) -> DataFrame:
+    return keys.batch_keys(keys.distinct_player_keys(load_tables(spark, root).rosters))
+
+
+def team_keys(spark: SparkSession, root: str) -> DataFrame:
+    return keys.team_keys(load_tables(spark, root).leagues)
+
+
+def assign_season(spark: SparkSession, root: str) -> DataFrame:
+    loads = load_tables(spark, root).teams.select(TS).distinct()
+    return calendar.assign_season(loads, TS).select(TS, "season", "anchor")
+
+
+def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    lg = load_tables(spark, root).leagues
+    return calendar.season_calendar(lg.select(to_int("season").alias("season")))
+
+
+def assign_week(spark: SparkSession, root: str) -> DataFrame:
+    loads = load_tables(spark, root).player_stats.select(TS).distinct()
+    return calendar.assign_week(loads, TS).select(TS, "season", "week")
+
+
+def dedup_snapshots_first(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each player_stats content's earliest snapshot, written as a new version."""
+    df = maintenance.dedup_snapshots(load_tables(spark, root).player_stats, TS, "first")
+    return maintenance.write_version(df, work_folder(spark, "player_stats_dedup_first"))
+
+
+def dedup_snapshots_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Drop matchups snapshots that repeat their key's previous one, written as a new version."""
+    m = load_tables(spark, root).matchups
+    df = maintenance.dedup_snapshots(m, TS, "changes", SNAPSHOT_TABLES["matchups"].key)
+    out = maintenance.write_version(df, work_folder(spark, "matchups_dedup_changes"))
+    return out.select(
+        "week", "team_1_key", "team_2_key", "team_1_points", "team_2_points", "winner_team_key", "status", TS
+    )
+
+
+# Keys checked per table, each together with the load time.
+PRIMARY_KEY_CHECKS = {
+    "teams": ["week", "team_key"],
+    "matchups": ["week", "team_1_key", "team_2_key"],
+    "rosters": ["week", "team_key", "player_key"],
+    "player_stats": ["week", "player_key", "stat_id", "league_key"],
+    "roster_moves": ["transaction_key"],
+    "draft_results": ["league_key", "player_key"],
+}
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    parts = [maintenance.check_primary_key(t[name], k, name) for name, k in PRIMARY_KEY_CHECKS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# (child table, child column, parent table, parent column) references checked.
+FOREIGN_KEY_CHECKS = [
+    ("teams", "league_key", "leagues", "league_key"),
+    ("matchups", "team_1_key", "teams", "team_key"),
+    ("matchups", "team_2_key", "teams", "team_key"),
+    ("rosters", "team_key", "teams", "team_key"),
+    ("draft_results", "team_key", "teams", "team_key"),
+]
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    parts = [
+        maintenance.check_foreign_key(t[c], cc, t[p], pc, f"{c}.{cc}->{p}.{pc}") for c, cc, p, pc in FOREIGN_KEY_CHECKS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    m = load_tables(spark, root).matchups
+    back = files.csv_round_trip(m, work_folder(spark, "matchups_csv"))
+    return back.select(
+        "week", "team_1_key", "team_2_key", "matchup_recap_title", "team_1_points", "winner_team_key", TS
+    )
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    names = catalog.register_views(spark, t, work_folder(spark, "views"))
+    return catalog.registered_view_counts(spark, names)
+
+
+def publish_league_documents(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.publish_league_documents(load_tables(spark, root), work_folder(spark, "documents"))

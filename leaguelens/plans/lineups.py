@@ -305,11 +305,22 @@ ROSTER_DOC = [
 
 
 def league_rosters(t: Tables, rosters: DataFrame | None = None) -> DataFrame:
-    """Per league of the newest season, the current week's roster documents ordered by roster id."""
+    """Per league of the newest season, its current roster documents ordered by roster id.
+
+    The current week is the league's current week, or its latest week with
+    roster documents when the current week has none yet (games not scored).
+    """
     r = rosters if rosters is not None else roster_team_week(t)
-    cur = current_leagues(t).select(F.col("league_key").alias("league_id"), F.col("current_week").alias("week"))
+    cur = current_leagues(t).select(F.col("league_key").alias("league_id"), "current_week")
+    weeks = (
+        r.select("league_id", "week")
+        .join(cur, "league_id")
+        .where(F.col("week") <= F.col("current_week"))
+        .groupBy("league_id")
+        .agg(F.max("week").alias("week"))
+    )
     return (
-        r.join(cur, ["league_id", "week"], "inner")
+        r.join(weeks, ["league_id", "week"], "inner")
         .groupBy("league_id")
         .agg(sorted_entries([F.col("roster_id"), F.col("owner_id")], F.struct(*ROSTER_DOC)).alias("league_rosters"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,7 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -29,14 +31,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests) a fresh local folder
-    is set; a cluster always names its shared folder.
+    A cluster always names its shared folder.  Only when the session names
+    none (a local run or a test) is a fresh local folder taken instead.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = tempfile.mkdtemp(prefix="leaguelens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's written tables, under the shared checkpoint folder.
+
+    Every call returns a path no earlier run has used, so a job never
+    overwrites the table it reads from and reruns never collide.
+    """
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/leaguelens/{name}-{uuid.uuid4().hex}"

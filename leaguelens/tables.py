@@ -58,6 +58,13 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
+        """A bundle over given DataFrames instead of a folder (for streams and tests)."""
+        t = cls(spark, "")
+        t._cache.update(frames)
+        return t
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SNAPSHOT_TABLES:
             raise AttributeError(name)

@@ -26,13 +26,14 @@ def latest_matchups(t: Tables) -> DataFrame:
 
 def team_names(t: Tables) -> DataFrame:
     """Latest name per (week, team_key)."""
-    return latest_rows(t.teams, ["week", "team_key"], ["name"]).select("week", "team_key", "name")
+    return latest_rows(t.teams, ["week", "team_key"], ["name"]).select(to_int("week").alias("week"), "team_key", "name")
 
 
 def matchup_results(t: Tables) -> DataFrame:
     """One row per game: latest scores, both team names, the declared winner's name."""
     m = latest_matchups(t)
     names = team_names(t)
+    m = m.withColumn("week", to_int("week"))
     n1 = names.select("week", F.col("team_key").alias("team_1_key"), F.col("name").alias("team_1_name"))
     n2 = names.select("week", F.col("team_key").alias("team_2_key"), F.col("name").alias("team_2_name"))
     nw = names.select("week", F.col("team_key").alias("winner_team_key"), F.col("name").alias("winner_team_name"))
@@ -42,7 +43,7 @@ def matchup_results(t: Tables) -> DataFrame:
         .join(nw, ["week", "winner_team_key"], "left")
         .select(
             "league_key",
-            F.col("week").cast("int").alias("week"),
+            "week",
             "team_1_key",
             "team_1_name",
             to_decimal("team_1_points").alias("team_1_points"),
@@ -64,7 +65,7 @@ def team_games(t: Tables) -> DataFrame:
     """
     m = latest_matchups(t)
     sides = m.select(
-        F.col("week").cast("int").alias("week"),
+        to_int("week").alias("week"),
         F.col("winner_team_key").alias("declared"),
         F.inline(
             F.array(
@@ -101,7 +102,7 @@ def team_games(t: Tables) -> DataFrame:
 def weekly_rankings(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     """Team-week standings with weekly and running results and four ranks."""
     games = team_games(t)
-    names = team_names(t).select(F.col("week").cast("int").alias("week"), "team_key", "name")
+    names = team_names(t)
     lw = ["league_key", "week"]
     lt = ["league_key", "team_key"]
     df = (

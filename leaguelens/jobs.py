@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.functions import to_int
-from leaguelens.operators import maintenance
+from leaguelens.operators import latest_per_key, maintenance
 from leaguelens.plans import brackets, catalog, drafts, leagues, lineups, members, scoring, standings, transactions
 from leaguelens.session import work_folder
 from leaguelens.sources import calendar, files, keys
@@ -262,3 +262,11 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_league_documents(spark: SparkSession, root: str) -> DataFrame:
     return catalog.publish_league_documents(load_tables(spark, root), work_folder(spark, "documents"))
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Newest roster row per (week, team, player); a NULL week is a key value of its own."""
+    r = load_tables(spark, root).rosters
+    return latest_per_key(r, SNAPSHOT_TABLES["rosters"].key).select(
+        "week", "team_key", "player_key", "selected_position", "primary_position", TS
+    )

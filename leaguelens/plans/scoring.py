@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.functions import blank_null, parse_key_part, slugify, to_decimal
+from leaguelens.functions import blank_null, parse_key_part, slugify, to_decimal, to_int
 from leaguelens.operators import latest_rows
 from leaguelens.operators.joins import bounded_broadcast
 from leaguelens.rules import SCORING_WEIGHTS
@@ -54,7 +54,7 @@ def _scored_stats(t: Tables) -> DataFrame:
         .join(names, ["league_key", "player_key"], "left")
         .select(
             "league_key",
-            F.col("week").cast("int").alias("week"),
+            to_int("week").alias("week"),
             "player_key",
             "full_name",
             "stat_id",

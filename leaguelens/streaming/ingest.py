@@ -53,9 +53,13 @@ def stream_ingest(
 
 
 def row_hash(df: DataFrame, exclude: tuple[str, ...] = (TS,)) -> Column:
-    """SHA-256 over the row's columns in declared order; NULL and '' hash differently."""
+    """SHA-256 over the row's columns in declared order; NULL and '' hash differently.
+
+    Values are joined with U+0001 and NULL is written as U+0002, so the
+    digest is the hex SHA-256 of that text.
+    """
     parts = [
-        F.coalesce(F.col(c).cast(StringType()), F.lit("\u0000"))
+        F.coalesce(F.col(c).cast(StringType()), F.lit("\u0002"))
         for c in df.columns
         if c not in exclude
     ]

@@ -24,6 +24,7 @@ from leaguelens.plans.leagues import league_headers, nfl_state
 from leaguelens.plans.scoring import player_week_points
 from leaguelens.plans.standings import roster_streaks, weekly_rankings
 from leaguelens.rules import DEFAULT_RULES, RESERVE_POSITIONS, LeagueRules
+from leaguelens.session import checkpoint_dir
 from leaguelens.tables import TS, Tables
 
 
@@ -172,11 +173,16 @@ def season_schedule(t: Tables, standings: DataFrame | None = None) -> DataFrame:
         "team_2_points",
     )
     w = Window.partitionBy("league_key").orderBy("week", "_order", "team_1_key", "team_2_key")
-    return (
+    numbered = (
         regular.unionByName(playoff)
         .withColumn("matchup_id", F.row_number().over(w).cast("int"))
         .drop("_order")
     )
+    # The schedule is small (one row per game of the newest season) and
+    # feeds box scores and both bracket rounds; writing it to the shared
+    # checkpoint folder once keeps every later plan shallow.
+    checkpoint_dir(t.spark)
+    return numbered.checkpoint(eager=True)
 
 
 def matchup_team_box(t: Tables, rules: LeagueRules = DEFAULT_RULES, schedule: DataFrame | None = None) -> DataFrame:

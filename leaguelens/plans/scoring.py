@@ -36,33 +36,48 @@ def latest_weights(t: Tables) -> DataFrame:
     return latest_rows(t.stat_modifiers, ["league_key", "stat_id"], ["value"]).select("league_key", "stat_id", "value")
 
 
-def _scored_stats(t: Tables) -> DataFrame:
-    stats = latest_rows(t.player_stats, STAT_KEY, ["stat_value", "total_points"])
+def _weighted_stats(t: Tables) -> DataFrame:
+    """Latest stat rows with their league weight: value, modifier and points per stat."""
+    stats = latest_rows(t.player_stats, STAT_KEY, ["stat_value", "total_points"], spread=True)
     weights = latest_weights(t).select(
         "league_key", "stat_id", F.coalesce(to_decimal("value", 8, 2), F.lit(0).cast("decimal(8,2)")).alias("w")
     )
+    value = to_decimal("stat_value", 8, 0)
+    modifier = F.coalesce(F.col("w"), F.lit(0).cast("decimal(8,2)"))
+    return stats.join(weights, ["league_key", "stat_id"], "left").select(
+        "league_key",
+        to_int("week").alias("week"),
+        "player_key",
+        "stat_id",
+        value.alias("stat_value"),
+        modifier.alias("stat_modifier"),
+        (value * modifier).cast("decimal(8,2)").alias("fantasy_points"),
+        to_decimal("total_points", 8, 2).alias("total_points"),
+        TS,
+    )
+
+
+def _scored_stats(t: Tables) -> DataFrame:
     cats = bounded_broadcast(stat_categories_by_game(t))
     names = latest_rows(t.players, ["league_key", "player_key"], ["full_name"]).select(
         "league_key", "player_key", "full_name"
     )
-    value = to_decimal("stat_value", 8, 0)
-    modifier = F.coalesce(F.col("w"), F.lit(0).cast("decimal(8,2)"))
     return (
-        stats.withColumn("game", parse_key_part("league_key", 1))
-        .join(weights, ["league_key", "stat_id"], "left")
+        _weighted_stats(t)
+        .withColumn("game", parse_key_part("league_key", 1))
         .join(cats, ["game", "stat_id"], "left")
         .join(names, ["league_key", "player_key"], "left")
         .select(
             "league_key",
-            to_int("week").alias("week"),
+            "week",
             "player_key",
             "full_name",
             "stat_id",
             "display_name",
-            value.alias("stat_value"),
-            modifier.alias("stat_modifier"),
-            (value * modifier).cast("decimal(8,2)").alias("fantasy_points"),
-            to_decimal("total_points", 8, 2).alias("total_points"),
+            "stat_value",
+            "stat_modifier",
+            "fantasy_points",
+            "total_points",
             TS,
         )
     )
@@ -80,7 +95,7 @@ def player_week_points(t: Tables) -> DataFrame:
     row.  The aggregation is partial on the map side, so a busy league is
     combined before it is shuffled.
     """
-    s = _scored_stats(t)
+    s = _weighted_stats(t)
     return s.groupBy("league_key", "week", "player_key").agg(
         F.sum("fantasy_points").cast("decimal(18,2)").alias("fantasy_points"),
         F.max_by("total_points", F.struct(TS, "total_points")).alias("provider_points"),

@@ -3,6 +3,7 @@
 from leaguelens.functions.columns import (
     blank_null,
     build_season_link,
+    classify,
     clean_array,
     epoch_to_date,
     first_non_blank,
@@ -21,6 +22,7 @@ from leaguelens.functions.columns import (
 __all__ = [
     "blank_null",
     "build_season_link",
+    "classify",
     "clean_array",
     "epoch_to_date",
     "first_non_blank",

@@ -105,3 +105,17 @@ def epoch_to_date(c: str | Column, tz: str = "UTC") -> Column:
     """Epoch seconds as text to a calendar date in the given zone."""
     ts = F.timestamp_seconds(to_long(c))
     return F.to_date(F.from_utc_timestamp(ts, tz))
+
+
+def classify(rules, default=None) -> Column:
+    """The value of the first rule whose condition holds, else ``default`` (NULL when None).
+
+    ``rules`` is a sequence of (condition, value) pairs, tried in order.
+    """
+    expr = None
+    for cond, value in rules:
+        v = value if isinstance(value, Column) else F.lit(value)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    if default is not None:
+        expr = expr.otherwise(default if isinstance(default, Column) else F.lit(default))
+    return expr

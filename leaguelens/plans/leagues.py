@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.functions import blank_null, build_season_link, to_int
+from leaguelens.functions import blank_null, build_season_link, classify, to_int
 from leaguelens.operators import latest_per_key
 from leaguelens.plans.scoring import scoring_settings_wide
 from leaguelens.rules import SCORING_WEIGHTS
@@ -172,10 +172,12 @@ def league_document(t: Tables) -> DataFrame:
     settings_cols = [c for c in sett.columns if c != "league_id"] + ["league_id"]
     settings = F.struct(*[F.col(f"st.{c}").alias(c) for c in settings_cols])
     season = F.col("h.season")
-    slots = (
-        F.when(season >= 2023, F.array(*map(F.lit, ROSTER_SLOTS_FROM_2023)))
-        .when(season == 2020, F.array(*map(F.lit, ROSTER_SLOTS_2020)))
-        .otherwise(F.array(*map(F.lit, ROSTER_SLOTS_DEFAULT)))
+    slots = classify(
+        [
+            (season >= 2023, F.array(*map(F.lit, ROSTER_SLOTS_FROM_2023))),
+            (season == 2020, F.array(*map(F.lit, ROSTER_SLOTS_2020))),
+        ],
+        F.array(*map(F.lit, ROSTER_SLOTS_DEFAULT)),
     )
     null_s = F.lit(None).cast("string")
     return (

@@ -14,12 +14,13 @@ roster size) or by one league-week, so groups stay small at any scale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions import league_of, split_cents, team_number, to_decimal, to_int
 from leaguelens.operators import latest_rows
 from leaguelens.operators.collect import map_sorted, sorted_entries
+from leaguelens.operators.reshape import top_k_by_category
 from leaguelens.plans.leagues import league_headers, nfl_state
 from leaguelens.plans.scoring import player_week_points
 from leaguelens.plans.standings import roster_streaks, weekly_rankings
@@ -28,13 +29,6 @@ from leaguelens.session import checkpoint_dir
 from leaguelens.tables import TS, Tables
 
 
-def _cap(position: Column, caps: dict[str, int]) -> Column:
-    expr = None
-    for pos, n in caps.items():
-        expr = (F.when(position == pos, n)) if expr is None else expr.when(position == pos, n)
-    return expr
-
-
 def lineup_entries(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     """Kept lineup entries: (league_id, week, team_key, roster_id, player_key, selected_position, starter_key).
 
@@ -48,13 +42,12 @@ def lineup_entries(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
         .groupBy("week", "team_key", "player_key", "selected_position")
         .agg(F.max(TS).alias("_ts"))
     )
-    w = Window.partitionBy("week", "team_key", "selected_position").orderBy(
-        F.col("_ts").desc(), F.col("player_key").asc_nulls_first()
-    )
-    largest = max(rules.slot_caps.values())
-    kept = (
-        reduced.withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") <= largest) & (F.col("_rn") <= _cap(F.col("selected_position"), rules.slot_caps)))
+    kept = top_k_by_category(
+        reduced,
+        ["week", "team_key"],
+        "selected_position",
+        [F.col("_ts").desc(), F.col("player_key").asc_nulls_first()],
+        rules.slot_caps,
     )
     return kept.select(
         league_of("team_key").alias("league_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions import blank_null, is_blank, league_of, to_decimal, to_int
 from leaguelens.operators import latest_rows, rank_desc, run_lengths, running_concat, running_sum
+from leaguelens.operators.reshape import mirror_sides
 from leaguelens.rules import DEFAULT_RULES, LeagueRules
 from leaguelens.tables import Tables
 
@@ -64,25 +65,16 @@ def team_games(t: Tables) -> DataFrame:
     scorer, else the opponent (a tie or unplayed game is a loss for both).
     """
     m = latest_matchups(t)
-    sides = m.select(
-        to_int("week").alias("week"),
-        F.col("winner_team_key").alias("declared"),
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("team_1_key").alias("team_key"),
-                    F.col("team_2_key").alias("opponent_key"),
-                    to_decimal("team_1_points").alias("points_for"),
-                    to_decimal("team_2_points").alias("points_against"),
-                ),
-                F.struct(
-                    F.col("team_2_key").alias("team_key"),
-                    F.col("team_1_key").alias("opponent_key"),
-                    to_decimal("team_2_points").alias("points_for"),
-                    to_decimal("team_1_points").alias("points_against"),
-                ),
-            )
-        ),
+    p1, p2 = to_decimal("team_1_points"), to_decimal("team_2_points")
+    sides = mirror_sides(
+        m,
+        [to_int("week").alias("week"), F.col("winner_team_key").alias("declared")],
+        {
+            "team_key": (F.col("team_1_key"), F.col("team_2_key")),
+            "opponent_key": (F.col("team_2_key"), F.col("team_1_key")),
+            "points_for": (p1, p2),
+            "points_against": (p2, p1),
+        },
     )
     winner = F.coalesce(
         blank_null("declared"),

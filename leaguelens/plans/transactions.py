@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.functions import first_non_blank, is_blank, to_long
+from leaguelens.functions import classify, first_non_blank, is_blank, to_long
 from leaguelens.operators import latest_per_key
 from leaguelens.sources.calendar import week_containing
 from leaguelens.tables import Tables
@@ -60,13 +60,17 @@ def _transaction_type() -> Column:
     t1, t2 = F.col("player_type_1"), F.coalesce(F.col("player_type_2"), F.lit(""))
     src1, src2 = F.col("player_source_type_1"), F.col("player_source_type_2")
     dst1 = F.col("player_destination_type_1")
-    return (
-        F.when(F.col("type") == "trade", "trade")
-        .when((t1 == "drop") & dst1.isin("waivers", "freeagents") & t2.isin("add", "") & (src2 == "freeagents"), "free_agent")
-        .when((t1 == "add") & (src1 == "freeagents"), "free_agent")
-        .when((t1 == "drop") & t2.isin("add", "") & (src2 == "waivers"), "waiver")
-        .when((t1 == "drop") & (dst1 == "waivers") & (t2 == ""), "free_agent")
-        .when((t1 == "add") & (src1 == "waivers"), "waiver")
+    drop1, add1 = t1 == "drop", t1 == "add"
+    add_or_blank2 = t2.isin("add", "")
+    return classify(
+        [
+            (F.col("type") == "trade", "trade"),
+            (drop1 & dst1.isin("waivers", "freeagents") & add_or_blank2 & (src2 == "freeagents"), "free_agent"),
+            (add1 & (src1 == "freeagents"), "free_agent"),
+            (drop1 & add_or_blank2 & (src2 == "waivers"), "waiver"),
+            (drop1 & (dst1 == "waivers") & (t2 == ""), "free_agent"),
+            (add1 & (src1 == "waivers"), "waiver"),
+        ]
     )
 
 

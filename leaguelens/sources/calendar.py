@@ -64,6 +64,14 @@ def local_date(ts: str | Column, tz: str = LOCAL_ZONE) -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), _c(ts).cast("timestamp_ntz")))
 
 
+def local_date_parts(ts: str | Column, tz: str = LOCAL_ZONE) -> Column:
+    """A struct of the load time as UTC, its local date in ``tz`` and that date's weekday (Monday is 0)."""
+    day = local_date(ts, tz)
+    return F.struct(
+        _c(ts).cast("timestamp_ntz").alias("utc"), day.alias("local_date"), F.weekday(day).alias("weekday")
+    )
+
+
 def assign_season(df: DataFrame, ts: str = "inserted_timestamp") -> DataFrame:
     """Add ``season`` and its ``anchor`` date from the calendar date of ``ts``."""
     day = F.to_date(F.col(ts))

@@ -94,6 +94,10 @@ def league_transactions(spark: SparkSession, root: str) -> DataFrame:
     return transactions.league_transactions(load_tables(spark, root))
 
 
+def transaction_moves(spark: SparkSession, root: str) -> DataFrame:
+    return transactions.transaction_moves(load_tables(spark, root))
+
+
 def draft_metadata(spark: SparkSession, root: str) -> DataFrame:
     return drafts.draft_metadata(load_tables(spark, root))
 

@@ -44,10 +44,10 @@ def unpivot_slots(
     slots = F.array(
         *[F.struct(*[F.col(p.format(i=i)).alias(name) for name, p in families.items()]) for i in range(1, n + 1)]
     )
-    return df.select(*keep, F.posexplode(slots).alias("_pos", "_slot")).select(
-        *[F.col(k) if isinstance(k, str) else k for k in keep],
-        (F.col("_pos") + 1).alias(slot),
-        "_slot.*",
+    base = df.select(*keep, slots.alias("_slots"))
+    names = [c for c in base.columns if c != "_slots"]
+    return base.select(*names, F.posexplode("_slots").alias("_pos", "_slot")).select(
+        *names, (F.col("_pos") + 1).alias(slot), "_slot.*"
     )
 
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.functions import classify, first_non_blank, is_blank, to_long
+from leaguelens.functions import classify, first_non_blank, is_blank, team_number, to_long
 from leaguelens.operators import latest_per_key
+from leaguelens.operators.reshape import unpivot_slots
 from leaguelens.sources.calendar import week_containing
 from leaguelens.tables import Tables
 
@@ -144,3 +145,41 @@ def _by_order(a: Column, b: Column) -> Column:
     # are not orderable.
     return F.when(a["_o"] < b["_o"], -1).when(a["_o"] > b["_o"], 1).otherwise(0)
 
+
+
+MOVE_FAMILIES = {
+    "player_key": "player_key_{i}",
+    "player_type": "player_type_{i}",
+    "source_type": "player_source_type_{i}",
+    "destination_type": "player_destination_type_{i}",
+    "destination_team_key": "player_destination_team_key_{i}",
+}
+
+
+def transaction_moves(t: Tables) -> DataFrame:
+    """One row per moved player of each latest transaction: slot, player, kind, source and destination.
+
+    The flat form behind the transaction documents: slots without a player
+    are dropped, destinations are kept as given (no fallback between
+    slots), and ``roster_id`` is the destination team's number.
+    """
+    tx = latest_per_key(t.roster_moves, ["transaction_key"])
+    moves = unpivot_slots(
+        tx,
+        ["league_key", "transaction_key", "status", to_long("timestamp").alias("created")],
+        MOVE_FAMILIES,
+        len(SLOTS),
+    )
+    return moves.where(~is_blank("player_key")).select(
+        "league_key",
+        "transaction_key",
+        F.col("slot").cast("int").alias("slot"),
+        "player_key",
+        "player_type",
+        "source_type",
+        "destination_type",
+        "destination_team_key",
+        team_number("destination_team_key").alias("roster_id"),
+        "status",
+        "created",
+    )

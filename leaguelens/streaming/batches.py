@@ -10,6 +10,7 @@ data files, is simply invisible.  Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +18,39 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write one micro-batch's rows as a new attempt of ``batch_id``; returns its path."""
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
+    """Write one micro-batch's rows as a new attempt of ``batch_id``; returns its path.
+
+    ``partition_by`` lays the attempt out in ``col=value`` folders, so a
+    reader that filters or semi-joins on those columns skips the rest.
+    """
     path = f"{folder}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
     return path
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All committed batches under ``folder``, one attempt per batch."""
+def read_batches(
+    spark: SparkSession, folder: str, schema: StructType, partition_fields: Sequence[StructField] = ()
+) -> DataFrame:
+    """All committed batches under ``folder``, one attempt per batch.
+
+    ``partition_fields`` are the columns the batches were partitioned by;
+    they are kept in the result so that filters on them prune folders.
+    """
     full = StructType(
-        list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())]
+        list(schema.fields)
+        + list(partition_fields)
+        + [StructField("batch", LongType()), StructField("attempt", StringType())]
     )
+    kept = StructType(list(schema.fields) + list(partition_fields))
     try:
         df = spark.read.schema(full).option("basePath", folder).parquet(folder)
         df.limit(0).collect()
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], kept)
     chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 

@@ -16,9 +16,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from leaguelens.functions import league_of, to_int
+from leaguelens.operators.joins import bounded_broadcast
 from leaguelens.operators.maintenance import dedup_changes
 from leaguelens.plans.standings import MATCHUP_KEY, weekly_rankings
 from leaguelens.streaming.batches import read_batches, write_batch
@@ -55,15 +56,6 @@ def published_standings(t: Tables) -> DataFrame:
     return wr.join(standings_stamps(t.matchups), ["league_key", "week"], "left").select(*PUBLISHED)
 
 
-PUBLISHED_SCHEMA = StructType(
-    [
-        StructField("league_key", StringType()),
-        StructField("week", StringType()),
-        StructField("team_key", StringType()),
-    ]
-)
-
-
 def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The published table: every league from the newest batch that published it."""
     rows = read_batches_with_id(spark, folder, schema)
@@ -111,17 +103,23 @@ def stream_standings(
         )
     both = streams[0].unionByName(streams[1])
 
+    league_field = [StructField("league", StringType())]
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         for table in ("matchups", "teams"):
-            rows = batch.where(F.col("table") == table).select(F.from_json("row", schemas[table]).alias("r")).select("r.*")
-            write_batch(rows, f"{folder}/snapshots/{table}", batch_id)
-        touched = batch.select("league_key").distinct()
+            rows = batch.where(F.col("table") == table).select(
+                F.from_json("row", schemas[table]).alias("r"), F.col("league_key").alias("league")
+            ).select("r.*", "league")
+            write_batch(rows, f"{folder}/snapshots/{table}", batch_id, ["league"])
+        # Snapshot batches are laid out by league, so the semi-join with the
+        # touched leagues reads only their folders when the touched set is
+        # small enough to broadcast (checked), and scans all otherwise.
+        touched = bounded_broadcast(batch.select(F.col("league_key").alias("league")).distinct())
         frames = {}
         for table in ("matchups", "teams"):
-            team = "team_1_key" if table == "matchups" else "team_key"
-            all_rows = read_batches(bs, f"{folder}/snapshots/{table}", schemas[table])
-            frames[table] = all_rows.join(touched, league_of(team) == touched["league_key"], "left_semi")
+            all_rows = read_batches(bs, f"{folder}/snapshots/{table}", schemas[table], league_field)
+            frames[table] = all_rows.join(touched, "league", "left_semi").drop("league")
         fresh = published_standings(Tables.of(bs, **frames))
         write_batch(fresh, f"{folder}/published", batch_id)
 
@@ -136,8 +134,7 @@ def stream_standings(
 
 
 def published_schema() -> StructType:
-    from pyspark.sql.types import DecimalType, IntegerType
-
+    """Schema of the published standings table."""
     return StructType(
         [
             StructField("league_key", StringType()),

@@ -40,6 +40,8 @@ def norm(v):
     """A comparable, hashable form of a result value from Spark or DuckDB."""
     if v is None or isinstance(v, bool):
         return v
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, int):
         return v
     if isinstance(v, float):

@@ -101,3 +101,19 @@ def test_views_plan_without_python_or_nested_loops(spark, sf_small, name):
 def test_weekly_rankings_shuffles_matchups_once_per_window_chain(spark, sf_small):
     plan = weekly_rankings(Tables(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window ") >= 3
+
+
+def test_load_rewrites_only_touched_games(spark):
+    import os
+
+    cols = {"teams": ["week", "team_key", "name"]}
+    routes = [Route("roster", "teams", "teams")]
+    folder = tempfile.mkdtemp(prefix="load-")
+    first = _payloads(spark, [("roster", '{"teams": [{"week": "1", "team_key": "414.l.1.t.1", "name": "A"}]}', "2022", "414.l.1", "1", load(1))])
+    second = _payloads(spark, [("roster", '{"teams": [{"week": "1", "team_key": "423.l.2.t.1", "name": "B"}]}', "2023", "423.l.2", "1", load(2))])
+    load_league_payloads(first, folder, routes, cols)
+    out = load_league_payloads(second, folder, routes, cols)["teams"]
+    assert sorted(r.team_key for r in out.collect()) == ["414.l.1.t.1", "423.l.2.t.1"]
+    versions = sorted(os.listdir(os.path.join(folder, "current", "teams")))
+    games_per_version = [sorted(d for d in os.listdir(os.path.join(folder, "current", "teams", v)) if d.startswith("game=")) for v in versions]
+    assert games_per_version == [["game=414"], ["game=423"]]

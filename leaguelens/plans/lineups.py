@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions import league_of, split_cents, team_number, to_decimal, to_int
 from leaguelens.operators import latest_rows
+from leaguelens.operators.joins import bounded_broadcast
 from leaguelens.operators.collect import map_sorted, sorted_entries
 from leaguelens.operators.reshape import top_k_by_category
 from leaguelens.plans.leagues import league_headers, nfl_state
@@ -110,6 +111,26 @@ def team_lineups(entries: DataFrame) -> DataFrame:
     return grouped.select(*cols)
 
 
+def scoped_to_leagues(t: Tables, leagues: DataFrame) -> Tables:
+    """The bundle with rosters and player stats cut to the given leagues before any aggregation.
+
+    The league list is broadcast when it is provably small (checked), so
+    the large tables are filtered in their scan stage and only the rows of
+    those leagues are shuffled; otherwise the cut is a shuffle semi-join.
+    """
+    keep = bounded_broadcast(leagues.select(F.col("league_key").alias("_league")))
+    rosters = t.rosters.join(keep, league_of("team_key") == keep["_league"], "left_semi")
+    stats = t.player_stats.join(keep, F.col("league_key") == keep["_league"], "left_semi")
+    return Tables.of(
+        t.spark,
+        rosters=rosters,
+        player_stats=stats,
+        stat_modifiers=t.stat_modifiers,
+        stat_categories=t.stat_categories,
+        players=t.players,
+    )
+
+
 def current_leagues(t: Tables) -> DataFrame:
     """Leagues of the newest season with their size, playoff start and current week."""
     h = league_headers(t)
@@ -197,7 +218,7 @@ def matchup_team_box(t: Tables, rules: LeagueRules = DEFAULT_RULES, schedule: Da
             )
         ),
     ).where(F.col("roster_id").isNotNull() & (F.col("roster_id") != 0))
-    lineups = team_lineups(matchup_team_roster(t, rules)).select(
+    lineups = team_lineups(matchup_team_roster(scoped_to_leagues(t, sched.select("league_key").distinct()), rules)).select(
         F.col("league_id").alias("league_key"), "week", "roster_id", "players", "starters", "starter_points", "player_points"
     )
     empty_points = F.create_map(F.lit(""), F.lit(None).cast("decimal(18,2)"))

@@ -34,6 +34,10 @@ def final_standings(spark: SparkSession, root: str) -> DataFrame:
     return standings.final_standings(load_tables(spark, root))
 
 
+def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    return standings.team_season_summary(load_tables(spark, root))
+
+
 def player_stats_points(spark: SparkSession, root: str) -> DataFrame:
     return scoring.player_stats_points(load_tables(spark, root))
 

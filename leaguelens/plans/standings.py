@@ -169,3 +169,40 @@ def final_standings(t: Tables, standings: DataFrame | None = None) -> DataFrame:
         "running_total_losses",
         "running_points_for",
     )
+
+
+def team_season_summary(t: Tables, standings: DataFrame | None = None) -> DataFrame:
+    """One row per team and league-season: record, top finishes, points, best week and final rank.
+
+    Built from the weekly standings with one grouped pass per team (a team
+    has at most one row per week); the final values come from the team's
+    last week with standings and the best week is the highest score, the
+    earlier week on a tie.
+    """
+    wr = standings if standings is not None else weekly_rankings(t)
+    last = F.struct("running_total_wins", "running_total_losses", "overall_rank", "name")
+    best = F.when(F.col("points_for").isNotNull(), F.struct((-F.col("points_for")).alias("p"), F.col("week").alias("w")))
+    g = wr.groupBy("league_key", "team_key").agg(
+        F.count(F.lit(1)).cast("int").alias("weeks"),
+        F.sum((F.col("winner_team_key") == F.col("team_key")).cast("int")).cast("int").alias("h2h_wins"),
+        F.sum((F.col("points_rank") <= 5).cast("int")).cast("int").alias("top_finishes"),
+        F.max_by(last, "week").alias("_last"),
+        F.sum("points_for").cast("decimal(18,2)").alias("points_for"),
+        F.sum("points_against").cast("decimal(18,2)").alias("points_against"),
+        F.min_by(F.struct("week", "points_for"), best).alias("_best"),
+    )
+    return g.select(
+        "league_key",
+        "team_key",
+        F.col("_last.name").alias("name"),
+        "weeks",
+        "h2h_wins",
+        "top_finishes",
+        F.col("_last.running_total_wins").alias("total_wins"),
+        F.col("_last.running_total_losses").alias("total_losses"),
+        "points_for",
+        "points_against",
+        F.col("_best.week").alias("best_week"),
+        F.col("_best.points_for").alias("best_points"),
+        F.col("_last.overall_rank").alias("final_rank"),
+    )

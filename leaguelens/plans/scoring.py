@@ -39,8 +39,13 @@ def latest_weights(t: Tables) -> DataFrame:
 def _weighted_stats(t: Tables) -> DataFrame:
     """Latest stat rows with their league weight: value, modifier and points per stat."""
     stats = latest_rows(t.player_stats, STAT_KEY, ["stat_value", "total_points"], spread=True)
-    weights = latest_weights(t).select(
-        "league_key", "stat_id", F.coalesce(to_decimal("value", 8, 2), F.lit(0).cast("decimal(8,2)")).alias("w")
+    # Weights have one row per (league, stat); a busy league concentrates
+    # its stats on a few dozen join keys, so the weights are broadcast when
+    # their row count allows it, else adaptive execution splits the skew.
+    weights = bounded_broadcast(
+        latest_weights(t).select(
+            "league_key", "stat_id", F.coalesce(to_decimal("value", 8, 2), F.lit(0).cast("decimal(8,2)")).alias("w")
+        )
     )
     value = to_decimal("stat_value", 8, 0)
     modifier = F.coalesce(F.col("w"), F.lit(0).cast("decimal(8,2)"))

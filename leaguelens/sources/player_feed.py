@@ -55,13 +55,16 @@ def read_json_records(
     return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
 
 
-def read_json_keyed(spark: SparkSession, path: str, id_col: str = "sleeper_id") -> DataFrame:
+def read_json_keyed(spark: SparkSession, path: str, id_col: str = "sleeper_id", whole_file: bool = False) -> DataFrame:
     """One row per entry of JSON objects keyed by id: ``(id_col, value)``, value as JSON text.
 
-    Each line is one object; a line may hold any number of entries, so a
-    large directory spreads over as many lines and tasks as it is given.
+    By default each line is one object and may hold any number of entries,
+    so a large directory spreads over as many lines and tasks as it is
+    given.  ``whole_file`` reads each file as one (possibly pretty-printed)
+    object, as a single directory response arrives; such a file is parsed
+    by one task.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, wholetext=whole_file)
     return lines.select(F.explode(F.from_json("value", "map<string,string>")).alias(id_col, "value"))
 
 

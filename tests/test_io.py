@@ -117,3 +117,24 @@ def test_load_rewrites_only_touched_games(spark):
     versions = sorted(os.listdir(os.path.join(folder, "current", "teams")))
     games_per_version = [sorted(d for d in os.listdir(os.path.join(folder, "current", "teams", v)) if d.startswith("game=")) for v in versions]
     assert games_per_version == [["game=414"], ["game=423"]]
+
+
+def test_keyed_directory_reads_lines_and_whole_files(spark):
+    import json
+    import os
+
+    from leaguelens.sources.player_feed import read_json_keyed, split_player_directory
+
+    folder = tempfile.mkdtemp(prefix="dir-")
+    # Made-up directory entries for the test.
+    doc = {"11": {"first_name": "A", "fantasy_positions": ["QB", "RB"], "metadata": {"injury_override_x_1": "Out"}},
+           "12": {"first_name": "B", "fantasy_positions": None}}
+    with open(os.path.join(folder, "whole.json"), "w") as f:
+        json.dump(doc, f, indent=2)
+    entries = read_json_keyed(spark, folder, whole_file=True)
+    parts = split_player_directory(entries, 3)
+    info = {r.sleeper_id: r.fields for r in parts["info"].collect()}
+    meta = {r.sleeper_id: r.metadata for r in parts["metadata"].collect()}
+    assert info["11"]["fantasy_positions"] == "QB, RB" and info["11"]["first_name"] == "A"
+    assert meta["11"] == {"injury_override": "x_1", "sleeper_id": "11", "week": "3"}
+    assert meta["12"] == {"sleeper_id": "12", "week": "3"}

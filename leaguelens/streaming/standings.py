@@ -25,6 +25,10 @@ from leaguelens.plans.standings import MATCHUP_KEY, weekly_rankings
 from leaguelens.streaming.batches import read_batches, write_batch
 from leaguelens.tables import TS, Tables
 
+# Load times travel inside JSON between the stream and its batches; keep
+# every microsecond.
+JSON_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 PUBLISHED = ["league_key", "week", "team_key", "points_for", "running_points_for", "overall_rank", "modified_timestamp"]
 
 # Game columns the standings depend on.
@@ -98,7 +102,7 @@ def stream_standings(
             s.select(
                 F.lit(table).alias("table"),
                 league_of(team).alias("league_key"),
-                F.to_json(F.struct(*[F.col(c) for c in s.columns])).alias("row"),
+                F.to_json(F.struct(*[F.col(c) for c in s.columns]), JSON_TIME).alias("row"),
             )
         )
     both = streams[0].unionByName(streams[1])
@@ -109,7 +113,7 @@ def stream_standings(
         bs = batch.sparkSession
         for table in ("matchups", "teams"):
             rows = batch.where(F.col("table") == table).select(
-                F.from_json("row", schemas[table]).alias("r"), F.col("league_key").alias("league")
+                F.from_json("row", schemas[table], JSON_TIME).alias("r"), F.col("league_key").alias("league")
             ).select("r.*", "league")
             write_batch(rows, f"{folder}/snapshots/{table}", batch_id, ["league"])
         # Snapshot batches are laid out by league, so the semi-join with the

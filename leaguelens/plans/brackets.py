@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leaguelens.functions import team_number
 from leaguelens.operators.collect import sorted_entries
 from leaguelens.rules import ROUND_ONE_SEEDS, ROUND_TWO_GAMES
+from leaguelens.session import checkpoint_dir
 from leaguelens.tables import Tables
 
 BRACKET_OF_PLAYOFF = {pid: bracket for pid, _, _, bracket in ROUND_ONE_SEEDS}
@@ -39,7 +40,16 @@ def round_one_pairings(t: Tables, standings: DataFrame, leagues: DataFrame) -> D
     points in the playoff week, whoever the provider paired it with.
     """
     lg = leagues.where(F.col("num_teams") == SEEDED_LEAGUE_SIZE).select("league_key", "playoff_start_week")
-    wr = standings.join(lg, "league_key")
+    # Only two weeks per league matter: the last regular week (seeds) and
+    # the playoff week (scores).  They are cut out of the standings once and
+    # written to the checkpoint folder, so seeds and scores share one pass.
+    wr = (
+        standings.join(lg, "league_key")
+        .where(F.col("week").between(F.col("playoff_start_week") - 1, F.col("playoff_start_week")))
+        .select("league_key", "playoff_start_week", "week", "team_key", "overall_rank", "points_for")
+    )
+    checkpoint_dir(t.spark)
+    wr = wr.checkpoint(eager=True)
     last_regular = wr.where(F.col("week") == F.col("playoff_start_week") - 1)
     seed_w = Window.partitionBy("league_key").orderBy("overall_rank", team_number("team_key"), "team_key")
     seeds = last_regular.select(

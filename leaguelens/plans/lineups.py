@@ -132,12 +132,17 @@ def scoped_to_leagues(t: Tables, leagues: DataFrame) -> Tables:
 
 
 def current_leagues(t: Tables) -> DataFrame:
-    """Leagues of the newest season with their size, playoff start and current week."""
+    """Leagues of the newest season with their size, playoff start and current week.
+
+    One row per league, written to the checkpoint folder once: every view
+    of the newest season joins it, and a cut lineage keeps their plans from
+    re-deriving the league headers at each use.
+    """
     h = league_headers(t)
     state = nfl_state(t, h).select("league_key")
-    return h.join(state, "league_key", "left_semi").select(
-        "league_key", "num_teams", "playoff_start_week", "current_week"
-    )
+    cur = h.join(state, "league_key", "left_semi").select("league_key", "num_teams", "playoff_start_week", "current_week")
+    checkpoint_dir(t.spark)
+    return cur.checkpoint(eager=True)
 
 
 def season_schedule(t: Tables, standings: DataFrame | None = None) -> DataFrame:

@@ -138,3 +138,26 @@ def test_keyed_directory_reads_lines_and_whole_files(spark):
     assert info["11"]["fantasy_positions"] == "QB, RB" and info["11"]["first_name"] == "A"
     assert meta["11"] == {"injury_override": "x_1", "sleeper_id": "11", "week": "3"}
     assert meta["12"] == {"sleeper_id": "12", "week": "3"}
+
+
+def test_stream_ingest_is_exactly_once_across_restarts(spark):
+    from leaguelens.operators.maintenance import dedup_first
+    from leaguelens.streaming.ingest import deduplicated_snapshots, stream_ingest
+
+    lg = "423.l.4"
+    m = text_frame(spark, MATCHUP_COLS, [
+        ("1", team(lg, 1), team(lg, 2), lg, "10.00", "", "", load(1)),
+        ("1", team(lg, 1), team(lg, 2), lg, "10.00", "", "", load(2)),
+        ("1", team(lg, 1), team(lg, 2), lg, "12.00", "9.00", team(lg, 1), load(3)),
+    ])
+    base = tempfile.mkdtemp(prefix="ingest-")
+    landing = {"matchups": f"{base}/land"}
+    m.where(F.col("inserted_timestamp") <= load(2)).write.mode("append").parquet(landing["matchups"])
+    stream_ingest(spark, landing, {"matchups": m.schema}, base, f"{base}/ckpt")
+    # A restart with nothing new landed must not add rows.
+    stream_ingest(spark, landing, {"matchups": m.schema}, base, f"{base}/ckpt")
+    m.where(F.col("inserted_timestamp") > load(2)).write.mode("append").parquet(landing["matchups"])
+    folders = stream_ingest(spark, landing, {"matchups": m.schema}, base, f"{base}/ckpt")
+    assert spark.read.parquet(folders["matchups"]).count() == 3
+    got = sorted(deduplicated_snapshots(spark, folders["matchups"]).collect())
+    assert got == sorted(dedup_first(m).collect()) and len(got) == 2

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions import blank_null, build_season_link, classify, to_int
-from leaguelens.operators import latest_per_key
+from leaguelens.operators import latest_per_key, latest_rows
 from leaguelens.plans.scoring import scoring_settings_wide
 from leaguelens.rules import SCORING_WEIGHTS
 from leaguelens.session import checkpoint_dir
@@ -63,18 +63,40 @@ ROSTER_SLOTS_2020 = ["QB", "RB", "RB", "WR", "WR", "TE", "FLEX", "K", "DEF", "BN
 ROSTER_SLOTS_DEFAULT = ["QB", "RB", "RB", "WR", "WR", "TE", "FLEX", "K", "DEF", "BN", "BN", "BN", "BN", "BN", "BN", "IR"]
 
 
-def latest_leagues(t: Tables) -> DataFrame:
-    return latest_per_key(t.leagues, ["league_key"])
+# Columns each latest-row read keeps; projecting them before the window
+# keeps every other column out of the scan and the shuffle.
+HEADER_LEAGUE_COLS = [
+    "game_code", "draft_status", "name", "league_update_timestamp", "num_teams", "season", "renew", "renewed",
+    "start_week", "start_date", "end_week", "end_date", "current_week", "logo_url", "is_finished",
+]
+HEADER_SETTINGS_COLS = [
+    "draft_time", "draft_pick_time", "num_playoff_teams", "num_playoff_consolation_teams", "playoff_start_week",
+]
+SETTINGS_LEAGUE_COLS = ["current_week", "start_week"]
+SETTINGS_SETTINGS_COLS = [
+    "waiver_type", "playoff_start_week", "max_teams", "num_playoff_teams", "trade_reject_time", "waiver_time",
+    "uses_playoff_reseeding",
+]
+
+
+def latest_leagues(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    """Latest leagues row per league_key, with only ``columns`` (default all)."""
+    if columns is None:
+        return latest_per_key(t.leagues, ["league_key"])
+    return latest_rows(t.leagues, ["league_key"], columns)
 
 
-def latest_settings(t: Tables) -> DataFrame:
-    return latest_per_key(t.settings, ["league_key"])
+def latest_settings(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    """Latest settings row per league_key, with only ``columns`` (default all)."""
+    if columns is None:
+        return latest_per_key(t.settings, ["league_key"])
+    return latest_rows(t.settings, ["league_key"], columns)
 
 
 def league_headers(t: Tables) -> DataFrame:
     """Typed league header with draft and playoff settings; leagues without settings drop out."""
-    lg = latest_leagues(t).alias("l")
-    st = latest_settings(t).alias("s")
+    lg = latest_leagues(t, HEADER_LEAGUE_COLS).alias("l")
+    st = latest_settings(t, HEADER_SETTINGS_COLS).alias("s")
     return lg.join(st, "league_key", "inner").select(
         "league_key",
         F.col("l.game_code").alias("game_code"),
@@ -135,8 +157,8 @@ def league_settings(t: Tables, full: bool = False) -> DataFrame:
     ``full`` adds every constant setting of the document; the default keeps
     the compact column set.
     """
-    lg = latest_leagues(t).alias("l")
-    st = latest_settings(t).alias("s")
+    lg = latest_leagues(t, SETTINGS_LEAGUE_COLS).alias("l")
+    st = latest_settings(t, SETTINGS_SETTINGS_COLS).alias("s")
     current = to_int("l.current_week")
     cols = [
         F.col("league_key").alias("league_id"),
@@ -227,7 +249,7 @@ def league_season_chain(t: Tables) -> DataFrame:
     small aggregate per round) and are bounded by a fixed maximum.
     """
     checkpoint_dir(t.spark)
-    lg = latest_leagues(t).select(
+    lg = latest_leagues(t, ["season", "renew", "renewed"]).select(
         "league_key",
         to_int("season").alias("season"),
         build_season_link("renew").alias("previous_league_key"),

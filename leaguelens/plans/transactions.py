@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions import classify, first_non_blank, is_blank, team_number, to_long
-from leaguelens.operators import latest_per_key
+from leaguelens.operators import latest_rows
 from leaguelens.operators.reshape import unpivot_slots
 from leaguelens.sources.calendar import week_containing
 from leaguelens.tables import Tables
@@ -75,9 +75,18 @@ def _transaction_type() -> Column:
     )
 
 
+# Columns the documents read; the team names and ids are left in the scan.
+DOC_COLUMNS = [
+    "league_key", "faab_bid", "status", "timestamp", "type", "trader_team_key", "tradee_team_key",
+    *[f"{f}_{i}" for i in range(1, 11) for f in (
+        "player_key", "player_type", "player_source_type", "player_destination_type", "player_destination_team_key"
+    )],
+]
+
+
 def league_transaction(t: Tables) -> DataFrame:
     """One transaction document per latest transaction row."""
-    tx = latest_per_key(t.roster_moves, ["transaction_key"])
+    tx = latest_rows(t.roster_moves, ["transaction_key"], DOC_COLUMNS)
     kept = F.filter(_slot_array(), lambda s: ~is_blank(s["player"]))
     trader, tradee = F.col("trader_team_key"), F.col("tradee_team_key")
     is_trade = F.coalesce(F.col("type"), F.lit("")) == "trade"
@@ -163,7 +172,7 @@ def transaction_moves(t: Tables) -> DataFrame:
     are dropped, destinations are kept as given (no fallback between
     slots), and ``roster_id`` is the destination team's number.
     """
-    tx = latest_per_key(t.roster_moves, ["transaction_key"])
+    tx = latest_rows(t.roster_moves, ["transaction_key"], [c for c in DOC_COLUMNS if c != "faab_bid"])
     moves = unpivot_slots(
         tx,
         ["league_key", "transaction_key", "status", to_long("timestamp").alias("created")],

@@ -161,3 +161,23 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark):
     assert spark.read.parquet(folders["matchups"]).count() == 3
     got = sorted(deduplicated_snapshots(spark, folders["matchups"]).collect())
     assert got == sorted(dedup_first(m).collect()) and len(got) == 2
+
+
+def test_scans_read_only_the_columns_a_view_uses(spark, sf_small):
+    import re
+
+    cases = {
+        "weekly_rankings": ("matchup_recap_title", "team_logo_url"),
+        "player_week_points": ("total_points_text_unused",),
+        "matchup_team_roster": ("injury_note", "editorial_team_full_name"),
+        "league_transaction": ("tradee_team_name", "trader_team_name"),
+        "league_headers": ("password", "edit_key", "sendbird_channel_url"),
+    }
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    for name, unused in cases.items():
+        plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan) or re.findall(r"struct<([^>]*)>", plan)
+        read = ",".join(schemas)
+        assert schemas, name
+        for col in unused:
+            assert f"{col}:" not in read, f"{name} reads {col}"

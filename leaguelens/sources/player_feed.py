@@ -11,7 +11,6 @@ widened with a schema discovered over all rows.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -219,11 +218,11 @@ def load_player_feed(
     Resolves the season and week of ``as_of`` (by the America/Denver date,
     Tuesdays counted), archives both landed feeds raw, writes the six flat
     tables (projection info, player, metadata, stats; directory info and
-    metadata) and removes repeated snapshots from each.  Sparse objects
-    are widened to one column per key found in any row.  Returns the
-    current version of each table.
+    metadata) and removes repeated snapshots from each, refreshing only
+    the weeks this load touched.  Sparse objects are widened to one column
+    per key found in any row.  Returns the current version of each table.
     """
-    from leaguelens.operators.maintenance import dedup_first
+    from leaguelens.sources import versions
     from leaguelens.sources.calendar import local_date, poll_week
 
     run_week = poll_week(local_date(as_of), include_tuesday=True).cast("string")
@@ -241,12 +240,15 @@ def load_player_feed(
         "directory_info": widen_map(directory["info"], "fields", ["sleeper_id", "week"]),
         "directory_metadata": widen_map(directory["metadata"], "metadata", ["sleeper_id", "week"]),
     }
+    load_id = versions.new_load_id()
     out = {}
     for name, df in tables.items():
-        snap = f"{folder}/snapshots/{name}"
-        stamped = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns], as_of.cast("timestamp_ntz").alias("inserted_timestamp"))
-        stamped.write.mode("append").option("mergeSchema", "true").parquet(snap)
-        current = f"{folder}/current/{name}/v-{uuid.uuid4().hex}"
-        dedup_first(spark.read.option("mergeSchema", "true").parquet(snap)).write.mode("errorifexists").parquet(current)
-        out[name] = spark.read.parquet(current)
+        stamped = df.select(
+            *[F.col(c).cast("string").alias(c) for c in df.columns],
+            as_of.cast("timestamp_ntz").alias("inserted_timestamp"),
+            F.coalesce(F.col("week").cast("string"), F.lit("none")).alias("part"),
+        )
+        out[name] = versions.refresh(
+            spark, stamped, f"{folder}/snapshots/{name}", f"{folder}/current/{name}", "part", load_id
+        )
     return out

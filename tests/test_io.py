@@ -181,3 +181,43 @@ def test_scans_read_only_the_columns_a_view_uses(spark, sf_small):
         assert schemas, name
         for col in unused:
             assert f"{col}:" not in read, f"{name} reads {col}"
+
+
+def test_feed_load_refreshes_only_its_weeks(spark):
+    import json
+    import os
+
+    from leaguelens.sources.player_feed import load_player_feed
+
+    base = tempfile.mkdtemp(prefix="feed-")
+    folder = os.path.join(base, "tables")
+
+    def land(week: int) -> tuple[str, str]:
+        # Made-up projection and directory entries for the test.
+        proj = os.path.join(base, f"proj{week}")
+        directory = os.path.join(base, f"dir{week}")
+        os.makedirs(proj)
+        os.makedirs(directory)
+        with open(os.path.join(proj, "p.json"), "w") as f:
+            json.dump([{"player_id": "p1", "week": str(week), "player": {"first_name": "A"}, "stats": {"rec": 1.0}}], f)
+        with open(os.path.join(directory, "d.json"), "w") as f:
+            f.write(json.dumps({"p1": {"first_name": "A"}}) + "\n")
+        return proj, directory
+
+    p3, d3 = land(3)
+    load_player_feed(spark, p3, d3, folder, F.lit(dt_at(2023, 9, 26)))
+    again = load_player_feed(spark, p3, d3, folder, F.lit(dt_at(2023, 9, 26)))
+    assert again["projection_info"].count() == 1
+    p4, d4 = land(4)
+    out = load_player_feed(spark, p4, d4, folder, F.lit(dt_at(2023, 10, 3)))
+    assert sorted(r.week for r in out["projection_info"].collect()) == ["3", "4"]
+    versions = sorted(os.listdir(os.path.join(folder, "current", "projection_info")))
+    parts = [sorted(d for d in os.listdir(os.path.join(folder, "current", "projection_info", v)) if d.startswith("part="))
+             for v in versions]
+    assert parts == [["part=3"], ["part=3"], ["part=4"]]
+
+
+def dt_at(y: int, m: int, d: int):
+    import datetime as dt
+
+    return dt.datetime(y, m, d, 23, 0)

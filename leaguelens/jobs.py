@@ -130,6 +130,10 @@ def matchup_team_roster(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_roster(load_tables(spark, root))
 
 
+def bench_points(spark: SparkSession, root: str) -> DataFrame:
+    return lineups.bench_points(load_tables(spark, root))
+
+
 def matchup_team_box(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_box(load_tables(spark, root))
 

@@ -71,6 +71,39 @@ def matchup_team_roster(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFr
     )
 
 
+def bench_summary(entries: DataFrame) -> DataFrame:
+    """Per team-week, starter and bench points and how many bench players beat the weakest starter.
+
+    ``entries`` are scored lineup entries (as from ``matchup_team_roster``).
+    Starters are entries with a ``starter_key``; the bench is the ``BN``
+    slot (injured reserve is neither).  Entries without points add nothing
+    to the sums, which are zero when nothing scored.  ``bench_better`` counts
+    bench entries whose points exceed the lowest scoring starter's; it is
+    zero when no starter scored.  The window and the aggregate share one
+    partitioning by team-week, so the plan shuffles once.
+    """
+    team_week = ["league_id", "week", "team_key", "roster_id"]
+    starter = F.col("starter_key").isNotNull()
+    bench = F.col("selected_position") == "BN"
+    zero = F.lit(0).cast("decimal(18,2)")
+    weakest = F.min(F.when(starter, F.col("total_points"))).over(Window.partitionBy(*team_week))
+    return (
+        entries.withColumn("_weakest", weakest)
+        .groupBy(*team_week)
+        .agg(
+            F.coalesce(F.sum(F.when(starter, F.col("total_points"))), zero).cast("decimal(18,2)").alias("starter_points"),
+            F.coalesce(F.sum(F.when(bench, F.col("total_points"))), zero).cast("decimal(18,2)").alias("bench_points"),
+            F.max("_weakest").alias("weakest_starter_points"),
+            F.count(F.when(bench & (F.col("total_points") > F.col("_weakest")), 1)).cast("int").alias("bench_better"),
+        )
+    )
+
+
+def bench_points(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+    """Lineup review per team-week: points started, points left on the bench, bench players who beat a starter."""
+    return bench_summary(matchup_team_roster(t, rules))
+
+
 def team_lineups(entries: DataFrame) -> DataFrame:
     """One row per (league_id, week, team_key, roster_id) with aligned lineup arrays.
 
@@ -350,6 +383,8 @@ __all__ = [
     "lineup_entries",
     "matchup_team_roster",
     "team_lineups",
+    "bench_summary",
+    "bench_points",
     "current_leagues",
     "season_schedule",
     "matchup_team_box",

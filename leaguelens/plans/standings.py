@@ -171,6 +171,65 @@ def final_standings(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     )
 
 
+def all_play_record(t: Tables, standings: DataFrame | None = None) -> DataFrame:
+    """Per team-week, the record the team would have against every other score of its league-week.
+
+    ``all_play_wins`` counts the league-week's scores strictly below the
+    team's, ``all_play_losses`` those strictly above and ``all_play_ties``
+    the other equal ones; teams without a score take no part and get NULL.
+    Running totals add the weeks so far, next to the running head-to-head
+    wins, and ``all_play_pct`` is running wins over running comparisons
+    (ties count half), the schedule-free strength behind luck reviews.
+
+    The counts come from two ranks and a count over the league-week, so no
+    team is paired with another; the weekly standings are already
+    partitioned by league, so neither the league-week windows nor the
+    team running windows shuffle again.
+    """
+    wr = standings if standings is not None else weekly_rankings(t)
+    lw = Window.partitionBy("league_key", "week")
+    scored = F.col("points_for").isNotNull()
+    below = F.rank().over(lw.orderBy(F.col("points_for").asc_nulls_last())) - 1
+    above = F.rank().over(lw.orderBy(F.col("points_for").desc_nulls_last())) - 1
+    weekly = wr.select(
+        "league_key",
+        "week",
+        "team_key",
+        "points_for",
+        (F.col("winner_team_key") == F.col("team_key")).cast("int").alias("_h2h"),
+        F.when(scored, below).cast("int").alias("all_play_wins"),
+        F.when(scored, above).cast("int").alias("all_play_losses"),
+        F.when(scored, F.count("points_for").over(lw) - 1 - below - above).cast("int").alias("all_play_ties"),
+    )
+    lt = ["league_key", "team_key"]
+    run_w = running_sum(lt, "week", F.coalesce("all_play_wins", F.lit(0))).cast("int")
+    run_l = running_sum(lt, "week", F.coalesce("all_play_losses", F.lit(0))).cast("int")
+    run_t = running_sum(lt, "week", F.coalesce("all_play_ties", F.lit(0))).cast("int")
+    games = F.col("running_all_play_wins") + F.col("running_all_play_losses") + F.col("running_all_play_ties")
+    return (
+        weekly.withColumn("running_all_play_wins", run_w)
+        .withColumn("running_all_play_losses", run_l)
+        .withColumn("running_all_play_ties", run_t)
+        .withColumn("running_h2h_wins", running_sum(lt, "week", "_h2h").cast("int"))
+        .select(
+            "league_key",
+            "week",
+            "team_key",
+            "points_for",
+            "all_play_wins",
+            "all_play_losses",
+            "all_play_ties",
+            "running_all_play_wins",
+            "running_all_play_losses",
+            "running_all_play_ties",
+            "running_h2h_wins",
+            F.when(
+                games > 0, (F.col("running_all_play_wins") + F.col("running_all_play_ties") / 2) / games
+            ).alias("all_play_pct"),
+        )
+    )
+
+
 def team_season_summary(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     """One row per team and league-season: record, top finishes, points, best week and final rank.
 

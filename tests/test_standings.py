@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import MATCHUP_COLS, load, team, teams_frame, text_frame
-from leaguelens.plans.standings import roster_streaks, weekly_rankings
+from leaguelens.plans.standings import all_play_record, roster_streaks, weekly_rankings
 from leaguelens.rules import LeagueRules
 from leaguelens.tables import Tables, load_tables
 
@@ -80,3 +80,34 @@ def test_other_leagues_do_not_change_a_league(spark):
     a = sorted(weekly_rankings(t).collect())
     b = sorted(r for r in weekly_rankings(t2).collect() if r.league_key == L)
     assert a == b
+
+
+def test_hand_worked_all_play_record(spark):
+    t = four_team_league(spark)
+    rows = all_play_record(t).collect()
+    got = {
+        (r.week, int(r.team_key.split(".")[-1])): (
+            r.all_play_wins, r.all_play_losses, r.all_play_ties,
+            r.running_all_play_wins, r.running_all_play_losses, r.running_all_play_ties, r.running_h2h_wins,
+        )
+        for r in rows
+    }
+    assert got == {
+        (1, 1): (3, 0, 0, 3, 0, 0, 1),
+        (1, 2): (2, 1, 0, 2, 1, 0, 0),
+        (1, 3): (1, 2, 0, 1, 2, 0, 1),
+        (1, 4): (0, 3, 0, 0, 3, 0, 0),
+        (2, 1): (0, 3, 0, 3, 3, 0, 1),
+        (2, 2): (1, 1, 1, 3, 2, 1, 0),
+        (2, 3): (3, 0, 0, 4, 2, 0, 2),
+        (2, 4): (1, 1, 1, 1, 4, 1, 0),
+    }
+    pct = {(r.week, int(r.team_key.split(".")[-1])): r.all_play_pct for r in rows}
+    assert abs(pct[(2, 2)] - 3.5 / 6) < 1e-12 and abs(pct[(2, 4)] - 1.5 / 6) < 1e-12
+
+
+def test_all_play_record_adds_no_shuffle_to_the_standings(spark):
+    t = four_team_league(spark)
+    wr = weekly_rankings(t)
+    count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert count(all_play_record(t, wr)) == count(wr)

@@ -122,6 +122,10 @@ def draft_picks(spark: SparkSession, root: str) -> DataFrame:
     return drafts.draft_picks(load_tables(spark, root))
 
 
+def draft_value(spark: SparkSession, root: str) -> DataFrame:
+    return drafts.draft_value(load_tables(spark, root))
+
+
 def draft_document(spark: SparkSession, root: str) -> DataFrame:
     return drafts.draft_document(load_tables(spark, root))
 

@@ -50,6 +50,10 @@ def player_week_points(spark: SparkSession, root: str) -> DataFrame:
     return scoring.player_week_points(load_tables(spark, root))
 
 
+def scoring_categories(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.scoring_categories(load_tables(spark, root))
+
+
 def scoring_settings_long(spark: SparkSession, root: str) -> DataFrame:
     return scoring.scoring_settings_long(load_tables(spark, root))
 

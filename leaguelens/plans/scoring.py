@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions import blank_null, parse_key_part, slugify, to_decimal, to_int
 from leaguelens.operators import latest_rows
-from leaguelens.operators.joins import bounded_broadcast
+from leaguelens.operators.joins import backfill, bounded_broadcast
 from leaguelens.rules import SCORING_WEIGHTS
 from leaguelens.tables import TS, Tables
 
@@ -31,6 +31,27 @@ def stat_categories_by_game(t: Tables) -> DataFrame:
     return latest_rows(cats, ["game", "stat_id"], ["display_name"]).select("game", "stat_id", "display_name")
 
 
+CATEGORY_FIELDS = ["name", "display_name", "abbr", "position_type", "sort_order", "stat_group", "enabled",
+                   "is_enabled", "is_excluded_from_display", "is_only_display_stat"]
+
+
+def scoring_categories(t: Tables) -> DataFrame:
+    """Per game and stat, the latest category row, its abbreviation filled when blank.
+
+    A category polled without an abbreviation takes the newest non-blank
+    abbreviation of any category row with the same numeric stat id, from
+    any game or league.  ``sort_order`` is typed; the other fields stay text.
+    """
+    cats = t.stat_categories.withColumn("game", F.coalesce(blank_null("game_key"), parse_key_part("league_key", 1)))
+    latest = latest_rows(cats, ["game", "stat_id"], CATEGORY_FIELDS).select("game", "stat_id", *CATEGORY_FIELDS, TS)
+    filled = backfill(latest, to_int("stat_id"), "abbr", donors=t.stat_categories.select("stat_id", "abbr", TS))
+    return filled.select(
+        F.col("game").alias("game_key"),
+        "stat_id",
+        *[to_int(c).alias(c) if c == "sort_order" else F.col(c) for c in CATEGORY_FIELDS],
+    )
+
+
 def latest_weights(t: Tables) -> DataFrame:
     """Latest weight text per (league_key, stat_id)."""
     return latest_rows(t.stat_modifiers, ["league_key", "stat_id"], ["value"]).select("league_key", "stat_id", "value")

@@ -34,6 +34,10 @@ def final_standings(spark: SparkSession, root: str) -> DataFrame:
     return standings.final_standings(load_tables(spark, root))
 
 
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return standings.head_to_head(load_tables(spark, root))
+
+
 def all_play_record(spark: SparkSession, root: str) -> DataFrame:
     return standings.all_play_record(load_tables(spark, root))
 

@@ -171,6 +171,27 @@ def final_standings(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     )
 
 
+def head_to_head(t: Tables) -> DataFrame:
+    """Per league, each team's record against every opponent it actually played.
+
+    One row per (team, opponent) that met, from the team's side: games,
+    wins and losses (a tie or unplayed game is a loss for both, as in the
+    standings), points for and against, and the last week they met.  Byes
+    (a blank side) are left out.  Built from each game's two sides with a
+    grouped aggregate, so only real games are paired.
+    """
+    g = team_games(t).where(~is_blank("team_key") & ~is_blank("opponent_key"))
+    won = F.col("winner_team_key") == F.col("team_key")
+    return g.groupBy("league_key", "team_key", "opponent_key").agg(
+        F.count(F.lit(1)).cast("int").alias("games"),
+        F.count(F.when(won, 1)).cast("int").alias("wins"),
+        F.count(F.when(~won | won.isNull(), 1)).cast("int").alias("losses"),
+        F.sum("points_for").cast("decimal(18,2)").alias("points_for"),
+        F.sum("points_against").cast("decimal(18,2)").alias("points_against"),
+        F.max("week").alias("last_week"),
+    )
+
+
 def all_play_record(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     """Per team-week, the record the team would have against every other score of its league-week.
 

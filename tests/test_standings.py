@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import MATCHUP_COLS, load, team, teams_frame, text_frame
-from leaguelens.plans.standings import all_play_record, roster_streaks, weekly_rankings
+from leaguelens.plans.standings import all_play_record, head_to_head, roster_streaks, weekly_rankings
 from leaguelens.rules import LeagueRules
 from leaguelens.tables import Tables, load_tables
 
@@ -111,3 +111,22 @@ def test_all_play_record_adds_no_shuffle_to_the_standings(spark):
     wr = weekly_rankings(t)
     count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert count(all_play_record(t, wr)) == count(wr)
+
+
+def test_hand_worked_head_to_head(spark):
+    num = lambda k: int(k.split(".")[-1])
+    got = {
+        (num(r.team_key), num(r.opponent_key)): (r.games, r.wins, r.losses, r.points_for, r.points_against, r.last_week)
+        for r in head_to_head(four_team_league(spark)).collect()
+    }
+    d = Decimal
+    assert got == {
+        (1, 2): (1, 1, 0, d("100.00"), d("90.00"), 1),
+        (2, 1): (1, 0, 1, d("90.00"), d("100.00"), 1),
+        (3, 4): (1, 1, 0, d("80.00"), d("70.00"), 1),
+        (4, 3): (1, 0, 1, d("70.00"), d("80.00"), 1),
+        (1, 3): (1, 0, 1, d("60.50"), d("110.25"), 2),
+        (3, 1): (1, 1, 0, d("110.25"), d("60.50"), 2),
+        (2, 4): (1, 0, 1, d("95.00"), d("95.00"), 2),  # a tie is a loss for both
+        (4, 2): (1, 0, 1, d("95.00"), d("95.00"), 2),
+    }

@@ -54,6 +54,10 @@ def player_week_points(spark: SparkSession, root: str) -> DataFrame:
     return scoring.player_week_points(load_tables(spark, root))
 
 
+def player_season_points(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.player_season_points(load_tables(spark, root))
+
+
 def scoring_categories(spark: SparkSession, root: str) -> DataFrame:
     return scoring.scoring_categories(load_tables(spark, root))
 

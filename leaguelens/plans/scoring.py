@@ -11,7 +11,7 @@ league's partitions if the weights are too large to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions import blank_null, parse_key_part, slugify, to_decimal, to_int
@@ -129,6 +129,34 @@ def player_week_points(t: Tables) -> DataFrame:
     )
 
 
+def player_season_points(t: Tables) -> DataFrame:
+    """Per league and player, the season's fantasy points, best week and rank within the league.
+
+    ``season_points`` sums the weekly fantasy points, ``weeks_scored``
+    counts weeks with points, ``best_week`` is the highest scoring week
+    (the earlier on a tie) and ``points_rank`` ranks the league's players
+    by season points, highest first, ties sharing a rank.  The season sum
+    is a partial aggregate on (league, player); the rank window holds one
+    row per player of a league, however many stat rows the league has.
+    """
+    best = F.struct((-F.col("fantasy_points")).alias("p"), F.col("week").alias("w"))
+    season = player_week_points(t).groupBy("league_key", "player_key").agg(
+        F.sum("fantasy_points").cast("decimal(18,2)").alias("season_points"),
+        F.count("fantasy_points").cast("int").alias("weeks_scored"),
+        F.min_by(F.struct("week", "fantasy_points"), F.when(F.col("fantasy_points").isNotNull(), best)).alias("_best"),
+    )
+    rank = F.rank().over(Window.partitionBy("league_key").orderBy(F.col("season_points").desc_nulls_last()))
+    return season.select(
+        "league_key",
+        "player_key",
+        "season_points",
+        "weeks_scored",
+        F.col("_best.week").alias("best_week"),
+        F.col("_best.fantasy_points").alias("best_points"),
+        rank.cast("int").alias("points_rank"),
+    )
+
+
 def scoring_settings_long(t: Tables) -> DataFrame:
     """Per game, league and stat: the stat's slug and weight (0 for unweighted stats).
 

@@ -75,3 +75,18 @@ def top_k_by_category(
     w = Window.partitionBy(*by, category).orderBy(*order)
     ranked = df.withColumn("_rn", F.row_number().over(w))
     return ranked.where((F.col("_rn") <= max(caps.values())) & (F.col("_rn") <= cap)).drop("_rn")
+
+
+def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]]) -> DataFrame:
+    """Sort by several columns with mixed directions, NULL counting as the largest value.
+
+    ``order`` lists ``(column, "asc" | "desc")``: ascending puts NULL last,
+    descending puts it first.  This is a global sort (a range-partitioned
+    shuffle), meant for written outputs, never inside a view.
+    """
+    cols = []
+    for name, direction in order:
+        if direction not in ("asc", "desc"):
+            raise ValueError(f"unknown sort direction {direction!r}")
+        cols.append(F.col(name).asc_nulls_last() if direction == "asc" else F.col(name).desc_nulls_first())
+    return df.orderBy(*cols)

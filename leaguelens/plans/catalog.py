@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.operators.maintenance import write_version
+from leaguelens.operators.reshape import sort_rows
 from leaguelens.plans import brackets, drafts, leagues, lineups, members, scoring, standings, transactions
 from leaguelens.sources.files import write_documents
 from leaguelens.tables import SNAPSHOT_TABLES, Tables
@@ -115,7 +116,7 @@ DOCUMENT_FAMILIES = {
 
 
 def publish_league_documents(t: Tables, folder: str) -> DataFrame:
-    """Write every document family as JSON lines under ``folder/<family>``.
+    """Write every document family as JSON lines under ``folder/<family>``, in order of its first column.
 
     Returns the number of documents each family holds, read back from
     what was written.
@@ -125,7 +126,8 @@ def publish_league_documents(t: Tables, folder: str) -> DataFrame:
     counts = []
     for family, view in DOCUMENT_FAMILIES.items():
         path = f"{folder}/{family}"
-        write_documents(views[view], path)
+        doc = views[view]
+        write_documents(sort_rows(doc, [(doc.columns[0], "asc")]), path)
         counts.append(spark.read.text(path).select(F.lit(family).alias("family"), F.lit(path).alias("path")))
     out = counts[0]
     for c in counts[1:]:

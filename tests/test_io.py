@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import json
+import os
 import tempfile
 
 import pytest
@@ -13,7 +16,7 @@ from leaguelens.plans.standings import weekly_rankings
 from leaguelens.sources.files import csv_round_trip
 from leaguelens.sources.payloads import Route, UnknownColumnsError, load_league_payloads, route_payloads
 from leaguelens.streaming.standings import published_schema, published_standings, read_published, stream_standings
-from leaguelens.tables import Tables
+from leaguelens.tables import Tables, load_tables
 
 
 def test_csv_keeps_text_byte_for_byte(spark):
@@ -221,3 +224,27 @@ def dt_at(y: int, m: int, d: int):
     import datetime as dt
 
     return dt.datetime(y, m, d, 23, 0)
+
+
+def test_published_documents_are_whole_and_ordered(spark, sf_small):
+    from leaguelens.plans.catalog import DOCUMENT_FAMILIES, build_views, publish_league_documents
+    from leaguelens.session import work_folder
+
+    t = load_tables(spark, sf_small)
+    folder = work_folder(spark, "documents-test")
+    counts = {r.family: (r.path, r.documents) for r in publish_league_documents(t, folder).collect()}
+    assert set(counts) == set(DOCUMENT_FAMILIES)
+    views = build_views(load_tables(spark, sf_small), shared_folder=f"{folder}/_check")
+    for family, view in DOCUMENT_FAMILIES.items():
+        path, n = counts[family]
+        want = views[view]
+        assert n == want.count(), family
+        first = want.columns[0]
+        written = [json.loads(line)[first] for line in (r.value for r in spark.read.text(path).collect())]
+        # part files are read back in name order, which is the written order
+        files = sorted(glob.glob(os.path.join(path, "part-*")))
+        in_order = [json.loads(line)[first] for f in files for line in open(f)]
+        assert sorted(written, key=lambda v: (v is None, v)) == sorted(
+            [r[0] for r in want.select(first).collect()], key=lambda v: (v is None, v)
+        ), family
+        assert in_order == sorted(in_order, key=lambda v: (v is None, v)), family

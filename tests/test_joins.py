@@ -57,3 +57,18 @@ def test_bounded_broadcast_marks_only_small_sides(spark):
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan(spark.range(100).join(bounded_broadcast(small, max_rows=20), "id"))
     assert "broadcast" not in plan(spark.range(100).join(bounded_broadcast(large, max_rows=20), "id"))
+
+
+def test_sort_rows_puts_null_largest_in_both_directions(spark):
+    from leaguelens.operators.reshape import sort_rows
+
+    rows = [(1, "b"), (None, "a"), (2, None), (1, None), (None, None), (2, "a")]
+    df = spark.createDataFrame(rows, "n int, s string").repartition(3)
+    got = [tuple(r) for r in sort_rows(df, [("n", "asc"), ("s", "desc")]).collect()]
+
+    def key(row):
+        n, s = row
+        # NULL is the largest value: last when ascending, first when descending
+        return ((n is None, n if n is not None else 0), (s is not None, tuple(-ord(ch) for ch in s) if s else ()))
+
+    assert got == sorted(rows, key=key)

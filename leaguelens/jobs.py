@@ -154,6 +154,10 @@ def bench_points(spark: SparkSession, root: str) -> DataFrame:
     return lineups.bench_points(load_tables(spark, root))
 
 
+def optimal_lineup(spark: SparkSession, root: str) -> DataFrame:
+    return lineups.optimal_lineup(load_tables(spark, root))
+
+
 def matchup_team_box(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_box(load_tables(spark, root))
 

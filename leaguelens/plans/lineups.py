@@ -104,6 +104,65 @@ def bench_points(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     return bench_summary(matchup_team_roster(t, rules))
 
 
+FLEX_SLOT = "W/R/T"
+FLEX_POSITIONS = ("RB", "WR", "TE")
+
+
+def optimal_lineup(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+    """Per team-week, the best score the kept players could have started, against the score started.
+
+    Every kept player but injured reserve is available once, at the latest
+    primary position of that week.  Each position's slots (the slot caps
+    of QB, RB, WR, TE and DEF) take its highest scorers, then the flex
+    slots take the highest scorers left among RB, WR and TE; with one
+    position per player this greedy choice is the best lineup.  Ties go to
+    the smaller player key; players without points fill slots last and
+    add nothing.  ``points_left`` is ``optimal_points - started_points``,
+    where ``started_points`` is the starters' score as in ``bench_points``.
+
+    Both windows partition by team-week after one exchange, and a team-week
+    holds at most the roster's entries.
+    """
+    team_week = ["league_id", "week", "team_key", "roster_id"]
+    entries = matchup_team_roster(t, rules)
+    players = (
+        entries.where(~F.col("selected_position").eqNullSafe("IR"))
+        .groupBy(*team_week, "player_key")
+        .agg(F.max("total_points").alias("points"))
+    )
+    positions = latest_rows(t.rosters, ["week", "team_key", "player_key"], ["primary_position"]).select(
+        to_int("week").alias("week"), "team_key", "player_key", "primary_position"
+    )
+    caps = {p: rules.slot_caps[p] for p in ("QB", "RB", "WR", "TE", "DEF") if p in rules.slot_caps}
+    cap = F.lit(0)
+    for p, n in caps.items():
+        cap = F.when(F.col("primary_position") == p, F.lit(n)).otherwise(cap)
+    best_first = [F.col("points").desc_nulls_last(), F.col("player_key").asc_nulls_first()]
+    by_position = F.row_number().over(Window.partitionBy(*team_week, "primary_position").orderBy(*best_first))
+    ranked = (
+        players.join(positions, ["week", "team_key", "player_key"], "left")
+        .repartition(*team_week)
+        .withColumn("_fixed", by_position <= cap)
+    )
+    flex_candidate = ~F.col("_fixed") & F.col("primary_position").isin(*FLEX_POSITIONS)
+    flex_order = [F.when(flex_candidate, 0).otherwise(1), *best_first]
+    flex_rank = F.row_number().over(Window.partitionBy(*team_week).orderBy(*flex_order))
+    chosen = ranked.withColumn(
+        "_chosen", F.col("_fixed") | (flex_candidate & (flex_rank <= rules.slot_caps.get(FLEX_SLOT, 0)))
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    optimal = chosen.groupBy(*team_week).agg(
+        F.coalesce(F.sum(F.when(F.col("_chosen"), F.col("points"))), zero).cast("decimal(18,2)").alias("optimal_points")
+    )
+    started = bench_summary(entries).select(*team_week, F.col("starter_points").alias("started_points"))
+    return started.join(optimal, team_week, "left").select(
+        *team_week,
+        F.coalesce("optimal_points", zero).alias("optimal_points"),
+        "started_points",
+        (F.coalesce("optimal_points", zero) - F.col("started_points")).cast("decimal(18,2)").alias("points_left"),
+    )
+
+
 def team_lineups(entries: DataFrame) -> DataFrame:
     """One row per (league_id, week, team_key, roster_id) with aligned lineup arrays.
 
@@ -385,6 +444,7 @@ __all__ = [
     "team_lineups",
     "bench_summary",
     "bench_points",
+    "optimal_lineup",
     "current_leagues",
     "season_schedule",
     "matchup_team_box",

@@ -72,3 +72,38 @@ def test_bench_summary_shuffles_once(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # one exchange for the team-week partitioning (the test input adds one round-robin repartition)
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_optimal_lineup_by_hand(spark):
+    from builders import load, text_frame
+    from leaguelens.plans.lineups import optimal_lineup
+    from leaguelens.tables import Tables
+
+    league, team = "9.l.5", "9.l.5.t.1"
+    # (player, selected slot, primary position, points or None)
+    players = [
+        ("q1", "QB", "QB", 20), ("q2", "BN", "QB", 25),
+        ("r1", "RB", "RB", 10), ("r2", "RB", "RB", 5), ("r3", "BN", "RB", 12), ("r4", "BN", "RB", 8),
+        ("w1", "WR", "WR", 7), ("w2", "WR", "WR", 6), ("w3", "BN", "WR", 9),
+        ("t1", "TE", "TE", 3), ("t2", "BN", "TE", 4),
+        ("d1", "DEF", "DEF", 2),
+        ("f1", "W/R/T", "RB", 1), ("f2", "W/R/T", "WR", None),
+        ("i1", "IR", "RB", 50),  # injured reserve can never start
+    ]
+    rosters = text_frame(
+        spark,
+        ["week", "team_key", "player_key", "selected_position", "primary_position"],
+        [("1", team, p, slot, pos, load(1)) for p, slot, pos, _ in players],
+    )
+    stats = text_frame(
+        spark,
+        ["week", "player_key", "stat_id", "league_key", "stat_value", "total_points"],
+        [("1", p, "5", league, str(pts), "", load(1)) for p, _, _, pts in players if pts is not None],
+    )
+    weights = text_frame(spark, ["league_key", "stat_id", "value"], [(league, "5", "1", load(0))])
+    t = Tables.of(spark, rosters=rosters, player_stats=stats, stat_modifiers=weights)
+    [row] = optimal_lineup(t).collect()
+    # best: q2 25, r3 12, r1 10, w3 9, w1 7, t2 4, d1 2, flex r4 8 and w2 6
+    # started: q1 20, r1 10, r2 5, w1 7, w2 6, t1 3, d1 2, f1 1, f2 nothing
+    assert (row.week, row.roster_id) == (1, 1)
+    assert (row.optimal_points, row.started_points, row.points_left) == (Decimal("83.00"), Decimal("54.00"), Decimal("29.00"))

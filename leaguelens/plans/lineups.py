@@ -120,15 +120,20 @@ def optimal_lineup(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     add nothing.  ``points_left`` is ``optimal_points - started_points``,
     where ``started_points`` is the starters' score as in ``bench_points``.
 
-    Both windows partition by team-week after one exchange, and a team-week
-    holds at most the roster's entries.
+    The lineup entries are reduced once to one row per team-week and
+    player (carrying its started points), so both sums come from a single
+    pass; both windows partition by team-week after one exchange, and a
+    team-week holds at most the roster's entries.
     """
     team_week = ["league_id", "week", "team_key", "roster_id"]
-    entries = matchup_team_roster(t, rules)
     players = (
-        entries.where(~F.col("selected_position").eqNullSafe("IR"))
+        matchup_team_roster(t, rules)
         .groupBy(*team_week, "player_key")
-        .agg(F.max("total_points").alias("points"))
+        .agg(
+            F.max("total_points").alias("points"),
+            F.max(~F.col("selected_position").eqNullSafe("IR")).alias("_available"),
+            F.sum(F.when(F.col("starter_key").isNotNull(), F.col("total_points"))).alias("_started"),
+        )
     )
     positions = latest_rows(t.rosters, ["week", "team_key", "player_key"], ["primary_position"]).select(
         to_int("week").alias("week"), "team_key", "player_key", "primary_position"
@@ -137,30 +142,27 @@ def optimal_lineup(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     cap = F.lit(0)
     for p, n in caps.items():
         cap = F.when(F.col("primary_position") == p, F.lit(n)).otherwise(cap)
-    best_first = [F.col("points").desc_nulls_last(), F.col("player_key").asc_nulls_first()]
+    best_first = [F.col("_available").desc(), F.col("points").desc_nulls_last(), F.col("player_key").asc_nulls_first()]
     by_position = F.row_number().over(Window.partitionBy(*team_week, "primary_position").orderBy(*best_first))
     ranked = (
         players.join(positions, ["week", "team_key", "player_key"], "left")
         .repartition(*team_week)
-        .withColumn("_fixed", by_position <= cap)
+        .withColumn("_fixed", F.col("_available") & (by_position <= cap))
     )
-    flex_candidate = ~F.col("_fixed") & F.col("primary_position").isin(*FLEX_POSITIONS)
-    flex_order = [F.when(flex_candidate, 0).otherwise(1), *best_first]
+    flex_candidate = F.col("_available") & ~F.col("_fixed") & F.col("primary_position").isin(*FLEX_POSITIONS)
+    flex_order = [F.when(flex_candidate, 0).otherwise(1), *best_first[1:]]
     flex_rank = F.row_number().over(Window.partitionBy(*team_week).orderBy(*flex_order))
-    chosen = ranked.withColumn(
-        "_chosen", F.col("_fixed") | (flex_candidate & (flex_rank <= rules.slot_caps.get(FLEX_SLOT, 0)))
-    )
+    chosen = F.col("_fixed") | (flex_candidate & (flex_rank <= rules.slot_caps.get(FLEX_SLOT, 0)))
     zero = F.lit(0).cast("decimal(18,2)")
-    optimal = chosen.groupBy(*team_week).agg(
-        F.coalesce(F.sum(F.when(F.col("_chosen"), F.col("points"))), zero).cast("decimal(18,2)").alias("optimal_points")
-    )
-    started = bench_summary(entries).select(*team_week, F.col("starter_points").alias("started_points"))
-    return started.join(optimal, team_week, "left").select(
-        *team_week,
-        F.coalesce("optimal_points", zero).alias("optimal_points"),
-        "started_points",
-        (F.coalesce("optimal_points", zero) - F.col("started_points")).cast("decimal(18,2)").alias("points_left"),
+    totals = (
+        ranked.withColumn("_chosen", chosen)
+        .groupBy(*team_week)
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("_chosen"), F.col("points"))), zero).cast("decimal(18,2)").alias("optimal_points"),
+            F.coalesce(F.sum("_started"), zero).cast("decimal(18,2)").alias("started_points"),
+        )
     )
+    return totals.withColumn("points_left", (F.col("optimal_points") - F.col("started_points")).cast("decimal(18,2)"))
 
 
 def team_lineups(entries: DataFrame) -> DataFrame:

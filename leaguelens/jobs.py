@@ -158,6 +158,10 @@ def optimal_lineup(spark: SparkSession, root: str) -> DataFrame:
     return lineups.optimal_lineup(load_tables(spark, root))
 
 
+def position_points(spark: SparkSession, root: str) -> DataFrame:
+    return lineups.position_points(load_tables(spark, root))
+
+
 def matchup_team_box(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_box(load_tables(spark, root))
 

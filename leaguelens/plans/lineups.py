@@ -104,6 +104,31 @@ def bench_points(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     return bench_summary(matchup_team_roster(t, rules))
 
 
+# Started slots reported by position_points, with their column names.
+SLOT_COLUMNS = {"QB": "qb_points", "RB": "rb_points", "WR": "wr_points", "TE": "te_points",
+                "W/R/T": "flex_points", "DEF": "def_points", "BN": "bench_points"}
+
+
+def position_points(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+    """Per team-week, the points scored from each lineup slot: QB, RB, WR, TE, flex, DEF and bench.
+
+    A pivot over the listed slots (no pass to discover them), so it is one
+    grouped aggregate on team-week; a slot with no scored entry gives zero.
+    """
+    team_week = ["league_id", "week", "team_key", "roster_id"]
+    zero = F.lit(0).cast("decimal(18,2)")
+    wide = (
+        matchup_team_roster(t, rules)
+        .groupBy(*team_week)
+        .pivot("selected_position", list(SLOT_COLUMNS))
+        .agg(F.sum("total_points"))
+    )
+    return wide.select(
+        *team_week,
+        *[F.coalesce(F.col(f"`{slot}`"), zero).cast("decimal(18,2)").alias(name) for slot, name in SLOT_COLUMNS.items()],
+    )
+
+
 FLEX_SLOT = "W/R/T"
 FLEX_POSITIONS = ("RB", "WR", "TE")
 
@@ -447,6 +472,7 @@ __all__ = [
     "bench_summary",
     "bench_points",
     "optimal_lineup",
+    "position_points",
     "current_leagues",
     "season_schedule",
     "matchup_team_box",

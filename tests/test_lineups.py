@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from leaguelens.plans.lineups import bench_summary
 
 SCHEMA = (
@@ -107,3 +109,24 @@ def test_optimal_lineup_by_hand(spark):
     # started: q1 20, r1 10, r2 5, w1 7, w2 6, t1 3, d1 2, f1 1, f2 nothing
     assert (row.week, row.roster_id) == (1, 1)
     assert (row.optimal_points, row.started_points, row.points_left) == (Decimal("83.00"), Decimal("54.00"), Decimal("29.00"))
+
+
+def test_position_points_add_up_to_the_bench_summary(spark, data_dir):
+    import os
+
+    from leaguelens.plans.lineups import SLOT_COLUMNS, bench_points, position_points
+    from leaguelens.tables import load_tables
+
+    team_week = ["league_id", "week", "team_key", "roster_id"]
+    for folder in ("sf0.001", "odd"):
+        t = load_tables(spark, os.path.join(data_dir, folder))
+        slots = position_points(t)
+        started = sum((slots[c] for c in SLOT_COLUMNS.values() if c != "bench_points"), Decimal("0"))
+        summary = bench_points(t).withColumnRenamed("bench_points", "summary_bench")
+        left = slots.select(*team_week, started.alias("started"), "bench_points").alias("l")
+        right = summary.alias("r")
+        # a NULL week (unparsable text) is a team-week of its own, so keys match NULL-safely
+        cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in team_week]
+        both = left.join(right, cond, "full")
+        assert both.count() == slots.count() == summary.count()
+        assert both.where("started <> starter_points or bench_points <> summary_bench").count() == 0

@@ -38,6 +38,10 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return standings.head_to_head(load_tables(spark, root))
 
 
+def manager_career(spark: SparkSession, root: str) -> DataFrame:
+    return standings.manager_career(load_tables(spark, root))
+
+
 def all_play_record(spark: SparkSession, root: str) -> DataFrame:
     return standings.all_play_record(load_tables(spark, root))
 

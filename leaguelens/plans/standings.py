@@ -15,7 +15,7 @@ from leaguelens.functions import blank_null, is_blank, league_of, to_decimal, to
 from leaguelens.operators import latest_rows, rank_desc, run_lengths, running_concat, running_sum
 from leaguelens.operators.reshape import mirror_sides
 from leaguelens.rules import DEFAULT_RULES, LeagueRules
-from leaguelens.tables import Tables
+from leaguelens.tables import TS, Tables
 
 MATCHUP_KEY = ["week", "team_1_key", "team_2_key"]
 
@@ -286,3 +286,30 @@ def team_season_summary(t: Tables, standings: DataFrame | None = None) -> DataFr
         F.col("_best.points_for").alias("best_points"),
         F.col("_last.overall_rank").alias("final_rank"),
     )
+
+
+def manager_career(t: Tables, summary: DataFrame | None = None) -> DataFrame:
+    """Per manager, the record over every league-season they managed a team in.
+
+    A team belongs to the first manager of its latest team row (over all
+    weeks), as in the user documents; teams without a manager id are left
+    out.  Sums come from the per-team season summaries: team-seasons,
+    weeks, head-to-head wins, points for and against, the best final rank
+    and how many seasons ended first.  The name is the one of the most
+    recently loaded team row.  One grouped aggregate on the manager id,
+    combined map-side, so a manager id shared by many teams costs one row
+    per task before the shuffle.
+    """
+    s = summary if summary is not None else team_season_summary(t)
+    owners = latest_rows(t.teams, ["team_key"], ["manager_1_id", "manager_1_name"]).where(~is_blank("manager_1_id"))
+    joined = s.join(owners, "team_key", "inner")
+    return joined.groupBy(F.col("manager_1_id").alias("manager_id")).agg(
+        F.max_by("manager_1_name", F.struct(TS, "manager_1_name")).alias("manager_name"),
+        F.count(F.lit(1)).cast("int").alias("team_seasons"),
+        F.sum("weeks").cast("int").alias("weeks"),
+        F.sum("h2h_wins").cast("int").alias("h2h_wins"),
+        F.sum("points_for").cast("decimal(18,2)").alias("points_for"),
+        F.sum("points_against").cast("decimal(18,2)").alias("points_against"),
+        F.min("final_rank").alias("best_final_rank"),
+        F.count(F.when(F.col("final_rank") == 1, 1)).cast("int").alias("first_places"),
+    )

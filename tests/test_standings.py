@@ -130,3 +130,24 @@ def test_hand_worked_head_to_head(spark):
         (2, 4): (1, 0, 1, d("95.00"), d("95.00"), 2),  # a tie is a loss for both
         (4, 2): (1, 0, 1, d("95.00"), d("95.00"), 2),
     }
+
+
+def test_manager_career_over_two_equal_leagues_doubles_one_season(spark):
+    from leaguelens.plans.standings import manager_career, team_season_summary
+
+    one = four_team_league(spark)
+    other = "423.l.8"
+    swap = lambda c: F.regexp_replace(c, L.replace(".", r"\."), other)
+    m2 = one.matchups.select(*[swap(c).alias(c) if c != "inserted_timestamp" else F.col(c) for c in one.matchups.columns])
+    t2 = one.teams.select(*[swap(c).alias(c) if c != "inserted_timestamp" else F.col(c) for c in one.teams.columns])
+    both = Tables.of(spark, matchups=one.matchups.unionByName(m2), teams=one.teams.unionByName(t2))
+
+    season = {r.team_key: r for r in team_season_summary(one).collect()}
+    career = {r.manager_id: r for r in manager_career(both).collect()}
+    assert set(career) == {f"m{i}" for i in range(1, 5)}
+    for i in range(1, 5):
+        s, c = season[team(L, i)], career[f"m{i}"]
+        assert (c.team_seasons, c.weeks, c.h2h_wins) == (2, 2 * s.weeks, 2 * s.h2h_wins)
+        assert (c.points_for, c.points_against) == (2 * s.points_for, 2 * s.points_against)
+        assert (c.best_final_rank, c.first_places) == (s.final_rank, 2 * (s.final_rank == 1))
+        assert c.manager_name == f"manager {i}"

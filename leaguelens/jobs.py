@@ -166,6 +166,10 @@ def position_points(spark: SparkSession, root: str) -> DataFrame:
     return lineups.position_points(load_tables(spark, root))
 
 
+def pickup_points(spark: SparkSession, root: str) -> DataFrame:
+    return transactions.pickup_points(load_tables(spark, root))
+
+
 def matchup_team_box(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_box(load_tables(spark, root))
 

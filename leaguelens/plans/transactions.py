@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leaguelens.functions import classify, first_non_blank, is_blank, team_number, to_long
 from leaguelens.operators import latest_rows
 from leaguelens.operators.reshape import unpivot_slots
+from leaguelens.plans.lineups import matchup_team_roster
 from leaguelens.sources.calendar import week_containing
 from leaguelens.tables import Tables
 
@@ -192,3 +193,53 @@ def transaction_moves(t: Tables) -> DataFrame:
         "status",
         "created",
     )
+
+
+def pickup_points(t: Tables) -> DataFrame:
+    """Per added player of each latest transaction, what the player scored for the adding team afterwards.
+
+    The pickup week is the game week holding the transaction date (NULL
+    outside the season, which matches no week).  From that week on, every
+    week the player is in the adding team's kept lineup counts once:
+    ``weeks_rostered`` and ``rostered_points`` over all of them,
+    ``started_weeks`` and ``started_points`` over the weeks they started.
+    A player re-added later counts those weeks for both adds.
+
+    The lineup is reduced to one row per (team, week, player) first, so the
+    join on (team, player) meets at most one row per week of the season.
+    """
+    adds = (
+        transaction_moves(t)
+        .where((F.col("player_type") == "add") & ~is_blank("destination_team_key"))
+        .select(
+            "league_key",
+            "transaction_key",
+            "slot",
+            "player_key",
+            F.col("destination_team_key").alias("team_key"),
+            week_containing(F.to_date(F.timestamp_seconds("created"))).alias("pickup_week"),
+        )
+    )
+    weeks = (
+        matchup_team_roster(t)
+        .groupBy("team_key", "week", "player_key")
+        .agg(F.max("total_points").alias("points"), F.max(F.col("starter_key").isNotNull()).alias("started"))
+    )
+    a, w = adds.alias("a"), weeks.alias("w")
+    cond = (
+        (F.col("a.team_key") == F.col("w.team_key"))
+        & (F.col("a.player_key") == F.col("w.player_key"))
+        & (F.col("w.week") >= F.col("a.pickup_week"))
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    started = F.col("w.started")
+    return (
+        a.join(w, cond, "left")
+        .groupBy(*[F.col(f"a.{c}").alias(c) for c in adds.columns])
+        .agg(
+            F.count("w.week").cast("int").alias("weeks_rostered"),
+            F.count(F.when(started, 1)).cast("int").alias("started_weeks"),
+            F.coalesce(F.sum(F.when(started, F.col("w.points"))), zero).cast("decimal(18,2)").alias("started_points"),
+            F.coalesce(F.sum("w.points"), zero).cast("decimal(18,2)").alias("rostered_points"),
+        )
+    )

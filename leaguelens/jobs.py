@@ -170,6 +170,10 @@ def pickup_points(spark: SparkSession, root: str) -> DataFrame:
     return transactions.pickup_points(load_tables(spark, root))
 
 
+def trade_review(spark: SparkSession, root: str) -> DataFrame:
+    return transactions.trade_review(load_tables(spark, root))
+
+
 def matchup_team_box(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_box(load_tables(spark, root))
 

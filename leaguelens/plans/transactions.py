@@ -10,7 +10,7 @@ table is joined at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions import classify, first_non_blank, is_blank, team_number, to_long
@@ -195,29 +195,28 @@ def transaction_moves(t: Tables) -> DataFrame:
     )
 
 
-def pickup_points(t: Tables) -> DataFrame:
-    """Per added player of each latest transaction, what the player scored for the adding team afterwards.
+def points_after_moves(t: Tables, player_type: str, week_name: str) -> DataFrame:
+    """Per moved player of the given kind, what the player then scored for the receiving team.
 
-    The pickup week is the game week holding the transaction date (NULL
+    The move week is the game week holding the transaction date (NULL
     outside the season, which matches no week).  From that week on, every
-    week the player is in the adding team's kept lineup counts once:
+    week the player is in the receiving team's kept lineup counts once:
     ``weeks_rostered`` and ``rostered_points`` over all of them,
     ``started_weeks`` and ``started_points`` over the weeks they started.
-    A player re-added later counts those weeks for both adds.
 
     The lineup is reduced to one row per (team, week, player) first, so the
     join on (team, player) meets at most one row per week of the season.
     """
-    adds = (
+    moved = (
         transaction_moves(t)
-        .where((F.col("player_type") == "add") & ~is_blank("destination_team_key"))
+        .where((F.col("player_type") == player_type) & ~is_blank("destination_team_key"))
         .select(
             "league_key",
             "transaction_key",
             "slot",
             "player_key",
             F.col("destination_team_key").alias("team_key"),
-            week_containing(F.to_date(F.timestamp_seconds("created"))).alias("pickup_week"),
+            week_containing(F.to_date(F.timestamp_seconds("created"))).alias(week_name),
         )
     )
     weeks = (
@@ -225,17 +224,17 @@ def pickup_points(t: Tables) -> DataFrame:
         .groupBy("team_key", "week", "player_key")
         .agg(F.max("total_points").alias("points"), F.max(F.col("starter_key").isNotNull()).alias("started"))
     )
-    a, w = adds.alias("a"), weeks.alias("w")
+    a, w = moved.alias("a"), weeks.alias("w")
     cond = (
         (F.col("a.team_key") == F.col("w.team_key"))
         & (F.col("a.player_key") == F.col("w.player_key"))
-        & (F.col("w.week") >= F.col("a.pickup_week"))
+        & (F.col("w.week") >= F.col(f"a.{week_name}"))
     )
     zero = F.lit(0).cast("decimal(18,2)")
     started = F.col("w.started")
     return (
         a.join(w, cond, "left")
-        .groupBy(*[F.col(f"a.{c}").alias(c) for c in adds.columns])
+        .groupBy(*[F.col(f"a.{c}").alias(c) for c in moved.columns])
         .agg(
             F.count("w.week").cast("int").alias("weeks_rostered"),
             F.count(F.when(started, 1)).cast("int").alias("started_weeks"),
@@ -243,3 +242,34 @@ def pickup_points(t: Tables) -> DataFrame:
             F.coalesce(F.sum("w.points"), zero).cast("decimal(18,2)").alias("rostered_points"),
         )
     )
+
+
+def pickup_points(t: Tables) -> DataFrame:
+    """Per added player of each latest transaction, what the player scored for the adding team afterwards.
+
+    Counted from the pickup week on as in ``points_after_moves``; a player
+    re-added later counts those weeks for both adds.
+    """
+    return points_after_moves(t, "add", "pickup_week")
+
+
+def trade_review(t: Tables) -> DataFrame:
+    """Per trade and receiving team, what the players it received then scored for it, against the other side.
+
+    One row per side of each latest trade: the players received, their
+    started and rostered points for the receiving team from the trade week
+    on, and ``started_margin``, the side's started points minus those of
+    every other side of the same trade.  The side totals are one grouped
+    aggregate; the other side comes from a window over the trade, which
+    holds at most the trade's ten player slots.
+    """
+    per_player = points_after_moves(t, "trade", "trade_week")
+    sides = per_player.groupBy("league_key", "transaction_key", "team_key", "trade_week").agg(
+        F.count(F.lit(1)).cast("int").alias("players_received"),
+        F.sum("started_points").cast("decimal(18,2)").alias("started_points"),
+        F.sum("rostered_points").cast("decimal(18,2)").alias("rostered_points"),
+    )
+    trade_total = F.sum("started_points").over(Window.partitionBy("transaction_key"))
+    return sides.withColumn(
+        "started_margin", (F.col("started_points") * 2 - trade_total).cast("decimal(18,2)")
+    )

@@ -42,6 +42,10 @@ def manager_career(spark: SparkSession, root: str) -> DataFrame:
     return standings.manager_career(load_tables(spark, root))
 
 
+def manager_rivalries(spark: SparkSession, root: str) -> DataFrame:
+    return standings.manager_rivalries(load_tables(spark, root))
+
+
 def all_play_record(spark: SparkSession, root: str) -> DataFrame:
     return standings.all_play_record(load_tables(spark, root))
 

@@ -288,6 +288,11 @@ def team_season_summary(t: Tables, standings: DataFrame | None = None) -> DataFr
     )
 
 
+def team_owners(t: Tables) -> DataFrame:
+    """Each team's first manager from its latest team row over all weeks; teams without one are left out."""
+    return latest_rows(t.teams, ["team_key"], ["manager_1_id", "manager_1_name"]).where(~is_blank("manager_1_id"))
+
+
 def manager_career(t: Tables, summary: DataFrame | None = None) -> DataFrame:
     """Per manager, the record over every league-season they managed a team in.
 
@@ -301,8 +306,7 @@ def manager_career(t: Tables, summary: DataFrame | None = None) -> DataFrame:
     per task before the shuffle.
     """
     s = summary if summary is not None else team_season_summary(t)
-    owners = latest_rows(t.teams, ["team_key"], ["manager_1_id", "manager_1_name"]).where(~is_blank("manager_1_id"))
-    joined = s.join(owners, "team_key", "inner")
+    joined = s.join(team_owners(t), "team_key", "inner")
     return joined.groupBy(F.col("manager_1_id").alias("manager_id")).agg(
         F.max_by("manager_1_name", F.struct(TS, "manager_1_name")).alias("manager_name"),
         F.count(F.lit(1)).cast("int").alias("team_seasons"),
@@ -313,3 +317,33 @@ def manager_career(t: Tables, summary: DataFrame | None = None) -> DataFrame:
         F.min("final_rank").alias("best_final_rank"),
         F.count(F.when(F.col("final_rank") == 1, 1)).cast("int").alias("first_places"),
     )
+
+
+def manager_rivalries(t: Tables) -> DataFrame:
+    """Per pair of managers who met, the record of the first against the second over every game.
+
+    Teams map to managers as in ``manager_career``, so meetings are
+    followed across leagues and seasons by manager, not by team key.  One
+    row per (manager, opponent manager) from the manager's side: games,
+    wins and losses (a tie or unplayed game is a loss for both), points
+    for and against.  Games against a team without a manager, and byes,
+    are left out.  Only games that were played are paired, and the
+    grouped aggregate combines a busy manager's games map-side.
+    """
+    owners = team_owners(t).select("team_key", "manager_1_id")
+    games = team_games(t).where(~is_blank("team_key") & ~is_blank("opponent_key"))
+    mine = owners.withColumnRenamed("manager_1_id", "manager_id")
+    theirs = owners.select(F.col("team_key").alias("opponent_key"), F.col("manager_1_id").alias("opponent_manager_id"))
+    won = F.col("winner_team_key") == F.col("team_key")
+    return (
+        games.join(mine, "team_key", "inner")
+        .join(theirs, "opponent_key", "inner")
+        .groupBy("manager_id", "opponent_manager_id")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("games"),
+            F.count(F.when(won, 1)).cast("int").alias("wins"),
+            F.count(F.when(~won | won.isNull(), 1)).cast("int").alias("losses"),
+            F.sum("points_for").cast("decimal(18,2)").alias("points_for"),
+            F.sum("points_against").cast("decimal(18,2)").alias("points_against"),
+        )
+    )

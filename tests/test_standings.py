@@ -151,3 +151,23 @@ def test_manager_career_over_two_equal_leagues_doubles_one_season(spark):
         assert (c.points_for, c.points_against) == (2 * s.points_for, 2 * s.points_against)
         assert (c.best_final_rank, c.first_places) == (s.final_rank, 2 * (s.final_rank == 1))
         assert c.manager_name == f"manager {i}"
+
+
+def test_manager_rivalries_follow_managers_across_leagues(spark):
+    from leaguelens.plans.standings import manager_rivalries
+
+    one = four_team_league(spark)
+    other = "423.l.8"
+    swap = lambda c: F.regexp_replace(c, L.replace(".", r"\."), other)
+    m2 = one.matchups.select(*[swap(c).alias(c) if c != "inserted_timestamp" else F.col(c) for c in one.matchups.columns])
+    t2 = one.teams.select(*[swap(c).alias(c) if c != "inserted_timestamp" else F.col(c) for c in one.teams.columns])
+    both = Tables.of(spark, matchups=one.matchups.unionByName(m2), teams=one.teams.unionByName(t2))
+
+    num = lambda k: int(k.split(".")[-1])
+    once = {(num(r.team_key), num(r.opponent_key)): r for r in head_to_head(one).collect()}
+    got = {(int(r.manager_id[1:]), int(r.opponent_manager_id[1:])): r for r in manager_rivalries(both).collect()}
+    assert set(got) == set(once)
+    for pair, h in once.items():
+        r = got[pair]
+        assert (r.games, r.wins, r.losses) == (2 * h.games, 2 * h.wins, 2 * h.losses)
+        assert (r.points_for, r.points_against) == (2 * h.points_for, 2 * h.points_against)

@@ -15,6 +15,7 @@ from leaguelens.llm.quality_rules import quality_rules
 from leaguelens.llm.secret_scan import scan_secrets
 from leaguelens.llm.sharding import assign_shards
 from leaguelens.llm.simhash import near_duplicates
+from leaguelens.llm.suffix_dedup import remove_repeats
 from leaguelens.llm.toxicity import score_toxicity
 
 
@@ -36,6 +37,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(documents(spark, folder), labels(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return remove_repeats(documents(spark, folder))
+
+
 def exact_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for each distinct text."""
     return exact_duplicates(documents(spark, folder))

@@ -6,13 +6,17 @@ a model learns from it) and returns one result for all documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguelens.llm.exact_dedup import exact_duplicates
 from leaguelens.llm.packing import pack_documents
 from leaguelens.llm.quality_classifier import score_quality
 from leaguelens.llm.quality_rules import quality_rules
 from leaguelens.llm.secret_scan import scan_secrets
+from leaguelens.llm.sentence_pieces import decode, encode, read_vocabulary
 from leaguelens.llm.sharding import assign_shards
 from leaguelens.llm.simhash import near_duplicates
 from leaguelens.llm.suffix_dedup import remove_repeats
@@ -37,6 +41,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(documents(spark, folder), labels(spark, folder))
 
 
+def piece_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """SentencePiece tokens of every document, and the digest of the text decoded from them.
+
+    ``model`` is the path of the model file, by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+    """
+    vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    both = decode(encode(documents(spark, folder), vocabulary), vocabulary)
+    return both.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return remove_repeats(documents(spark, folder))

@@ -33,7 +33,8 @@ STRONGEST = 3
 FOLDS = 3
 # Letter sequences are counted by hash, so the models' size is the same for any corpus.
 BUCKETS = 1 << 20
-_CACHED = 400_000
+_CACHED = 200_000
+_ROWS = 256
 _WORD = re.compile(r"[^\W\d_]+")
 _COUNTS = [f"n{i}" for i in range(2 * FOLDS)]
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -125,6 +126,13 @@ def _peak(model: tuple[np.ndarray, np.ndarray], cache: dict[str, float], texts:
     return out
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: a document's set of words takes far more memory than its text."""
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS):
+            yield batch.slice(at, _ROWS)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> tuple[tuple[np.ndarray, np.ndarray], Calibration] | None:
     """Fit on all labelled documents that aren't held out; None unless both classes occur."""
 
@@ -147,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> tu
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caches: list[dict[str, float]] = [{} for _ in range(FOLDS)]
-        for batch in batches:
+        for batch in _slices(batches):
             kinds, words = batch.column(1).to_numpy(), [set(w.as_py().split()) for w in batch.column(0)]
             for k in range(FOLDS):
                 mine = np.flatnonzero(kinds // 2 == k)
@@ -174,7 +182,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict[str, float] = {}
-        for batch in batches:
+        for batch in _slices(batches):
             scores = np.zeros(len(batch))
             if calibration is not None:
                 scores = np.clip(calibration(_peak(model.value, cache, [words_of(t.as_py()) for t in batch.column(1)])), 0, 1)

@@ -144,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> tu
     read = docs.where(~held_out()).select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(run, "doc_id long, words string")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
     kind = fold * 2 + F.col("label").cast("int")
-    known = written(read.join(clean_labels(labels, label), "doc_id").select("words", kind.alias("kind")), "labelled-words")
+    known = written(read.join(clean_labels(labels, label).hint("merge"), "doc_id").select("words", kind.alias("kind")), "labelled-words")
     grams = _count(known)
     counts = np.array([grams[c] for c in _COUNTS], dtype=np.int64).reshape(FOLDS, 2, -1)
     ordinary, toxic = counts.sum(axis=0)

@@ -96,9 +96,9 @@ def clean_array(*cols: str | Column) -> Column:
 
 
 def split_cents(c: str | Column) -> tuple[Column, Column]:
-    """Whole part and hundredths of a non-negative decimal amount."""
+    """Whole part and hundredths of a decimal amount; both carry its sign (-1.25 gives -1 and -25)."""
     cents = F.round(_c(c) * 100, 0).cast("bigint")
-    return (cents.cast("decimal(38,0)") / 100).cast("bigint"), F.pmod(cents, F.lit(100)).cast("int")
+    return (cents.cast("decimal(38,0)") / 100).cast("bigint"), (cents % 100).cast("int")
 
 
 def epoch_to_date(c: str | Column, tz: str = "UTC") -> Column:

@@ -39,33 +39,14 @@ def latest_per_key(
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition an input that has fewer partitions than the cluster has cores.
-
-    A table written as one or two row groups scans as one or two tasks, and
-    the map side of a window over it would run on as many cores.  Such an
-    input is spread by the window key, so the window runs on every core and
-    needs no exchange of its own.  An input with enough partitions, as every
-    large table at scale, is returned unchanged and keeps the map-side group
-    limit that drops superseded snapshots before the shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(*keys)
-    return df
-
-
 def latest_rows(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], ts: str = TS, spread: bool = False
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], ts: str = TS
 ) -> DataFrame:
     """Project ``columns`` first, then keep the latest row per key.
 
     Pruning before the window keeps the shuffle narrow: only the columns a
-    view reads travel through the exchange.  ``spread`` checks the input's
-    partitioning first (see ``spread_by``); it is meant for the large tables.
+    view reads travel through the exchange.
     """
     cols = list(dict.fromkeys([*keys, *columns, ts]))
     projected = df.select(*cols)
-    if spread:
-        projected = spread_by(projected, keys)
     return latest_per_key(projected, keys, ts)

@@ -273,6 +273,8 @@ def league_season_chain(t: Tables) -> DataFrame:
             parent = step.drop("moved")
             break
         parent = step.drop("moved")
+    else:
+        raise ValueError("the season links of some leagues form a cycle")
     return lg.join(parent, "league_key", "left").select(
         "league_key", "season", "previous_league_key", "next_league_key", F.col("root").alias("chain_root")
     )

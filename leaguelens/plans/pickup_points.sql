@@ -3,7 +3,7 @@ adds AS (
   SELECT league_key, transaction_key, slot, player_key, destination_team_key AS team_key,
          CAST(to_timestamp(created) AS DATE) AS d
   FROM mv
-  WHERE player_type = 'add' AND coalesce(destination_team_key, '') <> ''
+  WHERE player_type = 'add' AND status = 'successful' AND coalesce(destination_team_key, '') <> ''
 ),
 dated AS (SELECT *, CASE WHEN month(d) < 3 THEN year(d) - 1 ELSE year(d) END AS season FROM adds),
 days AS (

@@ -198,7 +198,7 @@ def transaction_moves(t: Tables) -> DataFrame:
 def points_after_moves(t: Tables, player_type: str, week_name: str) -> DataFrame:
     """Per moved player of the given kind, what the player then scored for the receiving team.
 
-    The move week is the game week holding the transaction date (NULL
+    Only successful transactions count.  The move week is the game week holding the transaction date (NULL
     outside the season, which matches no week).  From that week on, every
     week the player is in the receiving team's kept lineup counts once:
     ``weeks_rostered`` and ``rostered_points`` over all of them,
@@ -209,7 +209,7 @@ def points_after_moves(t: Tables, player_type: str, week_name: str) -> DataFrame
     """
     moved = (
         transaction_moves(t)
-        .where((F.col("player_type") == player_type) & ~is_blank("destination_team_key"))
+        .where((F.col("player_type") == player_type) & (F.col("status") == "successful") & ~is_blank("destination_team_key"))
         .select(
             "league_key",
             "transaction_key",

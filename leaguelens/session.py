@@ -33,12 +33,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
 
-    A cluster always names its shared folder.  Only when the session names
-    none (a local run or a test) is a fresh local folder taken instead.
+    On a cluster it must be set.  A local session that names none gets a
+    fresh local folder.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="leaguelens-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)

@@ -75,7 +75,7 @@ def fold_prefixed_keys(m: Column, prefix: str = OVERRIDE_PREFIX) -> Column:
     """
     marker = prefix + "_"
     suffixes = F.filter(F.map_keys(m), lambda k: k.startswith(marker))
-    best = F.array_max(F.transform(suffixes, lambda k: F.substring(k, len(marker) + 1, 1 << 20)))
+    best = F.array_max(F.transform(suffixes, lambda k: k.substr(F.lit(len(marker) + 1), F.length(k))))
     rest = F.map_filter(m, lambda k, v: ~k.startswith(marker) & ~((k == prefix) & (F.size(suffixes) > 0)))
     return F.when(m.isNull(), m).when(
         F.size(suffixes) > 0, F.map_concat(rest, F.create_map(F.lit(prefix), best))
@@ -147,7 +147,7 @@ def split_player_directory(entries: DataFrame, week: Column | str | int) -> dict
 
 
 def widen_records(df: DataFrame, json_col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One column per field found in any row's JSON object in ``json_col``.
+    """One column per field found in any row's JSON object in ``json_col``; fields named like a kept column are left out.
 
     The schema is merged over all rows by a distributed aggregate
     (``schema_of_variant_agg``); only the schema text reaches the driver.
@@ -157,7 +157,9 @@ def widen_records(df: DataFrame, json_col: str, keep: Sequence[str] = ()) -> Dat
     # that is STRUCT<...>.
     schema = merged.replace("OBJECT<", "STRUCT<")
     parsed = F.from_json(F.col(json_col), schema)
-    return df.select(*keep, parsed.alias("_w")).select(*keep, "_w.*")
+    wide = df.select(*keep, parsed.alias("_w"))
+    fields = [F.col("_w").getField(f).alias(f) for f in wide.schema["_w"].dataType.names if f not in keep]
+    return wide.select(*keep, *fields)
 
 
 def widen_map(df: DataFrame, map_col: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -49,22 +49,9 @@ def read_batches(
     try:
         df = spark.read.schema(full).option("basePath", folder).parquet(folder)
         df.limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], kept)
     chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-
-
-def latest_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Rows of the newest committed batch under ``folder`` (a published table's current version)."""
-    full = StructType(
-        list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())]
-    )
-    try:
-        df = spark.read.schema(full).option("basePath", folder).parquet(folder)
-        df.limit(0).collect()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    newest = df.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.col("batch").desc()).limit(1)
-    return df.join(newest, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -71,7 +72,9 @@ def read_batches_with_id(spark: SparkSession, folder: str, schema: StructType) -
     full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())])
     try:
         df = spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], StructType(list(schema.fields) + [StructField("batch", LongType())]))
     chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")

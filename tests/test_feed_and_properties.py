@@ -10,8 +10,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaguelens.functions.columns import split_cents
 from leaguelens.operators.maintenance import dedup_changes, dedup_first
-from leaguelens.sources.player_feed import PROJECTION_SCHEMA, split_projections, widen_records
+from leaguelens.sources.player_feed import PROJECTION_SCHEMA, fold_prefixed_keys, split_projections, widen_records
 
 
 def test_widen_records_makes_one_column_per_key(spark):
@@ -99,3 +100,23 @@ def test_dedup_modes_match_brute_force_on_random_snapshots(spark):
             src_latest[k] = (v or None, t)
     # Latest-wins reads see the same values after the step.
     assert {k: v[0] for k, v in latest.items()} == {k: v[0] for k, v in src_latest.items()}
+
+
+def test_widened_fields_leave_out_kept_names_and_write(spark, tmp_path):
+    rows = spark.createDataFrame([("k1", '{"player_key": "x", "a": 1}'), ("k2", '{"b": "t"}')], "player_key string, js string")
+    wide = widen_records(rows, "js", ["player_key"])
+    wide.write.parquet(str(tmp_path / "wide"))
+    back = spark.read.parquet(str(tmp_path / "wide"))
+    assert sorted(back.columns) == ["a", "b", "player_key"] and {r.player_key for r in back.collect()} == {"k1", "k2"}
+
+
+def test_folded_keys_keep_long_suffixes(spark):
+    suffix = "x" * ((1 << 20) + 5)
+    row = spark.createDataFrame([({f"override_{suffix}": "1"},)], "m map<string,string>").select(fold_prefixed_keys(F.col("m"), "override").alias("m")).first()
+    assert row.m == {"override": suffix}
+
+
+def test_cents_carry_the_sign(spark):
+    whole, cents = split_cents(F.col("v"))
+    rows = spark.createDataFrame([("-1.25",), ("-0.25",), ("3.07",)], "v string").select(F.col("v").cast("decimal(10,2)").alias("v")).select(whole, cents).collect()
+    assert [tuple(r) for r in rows] == [(-1, -25), (0, -25), (3, 7)]

@@ -27,8 +27,9 @@ LENGTHS = (1024, 2048, 4096, 8192, 16384)
 # What a sequence costs beside its length: a fixed share in bytes, and attention's growth with the length.
 FIXED_COST = 64
 ATTENTION = 1 / 65_536
-# Bytes of text that are packed together.
+# Bytes of text that are packed together; each document adds ``ROW_BYTES``, so that empty ones fill a batch too.
 BATCH_BYTES = 32 << 20
+ROW_BYTES = 64
 
 _SCHEMA = (
     "sequence_id string, capacity int, used int, doc_ids array<long>, starts array<long>, lengths array<int>, texts array<string>"
@@ -113,7 +114,7 @@ def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, with_tex
         for batch in batches:
             for d, t in zip(batch.column(0).to_pylist(), batch.column(1)):
                 held.append((d, t.as_py().encode()))
-                size += len(held[-1][1])
+                size += len(held[-1][1]) + ROW_BYTES
                 if size >= BATCH_BYTES:
                     yield packed(held, f"{part}-{nth}")
                     nth, held, size = nth + 1, [], 0

@@ -32,7 +32,7 @@ CLASSES = [
 # Strings that are long and varied but no secrets: words, numbers and paths joined by
 # separators, universally unique ids, and placeholders.
 ALLOWED = (
-    r"^[/_=+-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([/_=+-]+([A-Z]?[a-z]+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+))*[/_=+-]*$"
+    r"^[/_=+-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([/_=+-]+([A-Z]?[a-z]+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+))*+[/_=+-]*$"
     r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|(?i)example|placeholder|your[_-]?(key|token|secret)|x{6}|0123456789|abcdefgh"
 )
@@ -79,11 +79,13 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
             F.sequence(F.lit(1), F.size(codes)), start, step, lambda end: F.log2(size.cast("double")) - end["least"] / size
         )
 
+    # Each transform over a one-element array binds a value once, so a long candidate isn't searched anew for every character.
+    split = F.transform(F.array(chars), lambda cs: F.struct(cs.alias("chars"), F.array_distinct(cs).alias("kinds")))
     prepared = F.transform(
-        F.array(chars),
-        lambda cs: F.struct(
-            F.transform(cs, lambda c: F.array_position(F.array_distinct(cs), c).cast("int")).alias("codes"),
-            F.size(F.array_distinct(cs)).alias("n_codes"),
+        split,
+        lambda s: F.struct(
+            F.transform(s["chars"], lambda c: F.array_position(s["kinds"], c).cast("int")).alias("codes"),
+            F.size(s["kinds"]).alias("n_codes"),
         ),
     )
     return F.when(F.length(text) > 0, F.element_at(F.transform(prepared, scan), 1)).otherwise(F.lit(0.0))

@@ -178,6 +178,11 @@ def trade_review(spark: SparkSession, root: str) -> DataFrame:
     return transactions.trade_review(load_tables(spark, root))
 
 
+def weekly_lineup(spark: SparkSession, root: str) -> DataFrame:
+    """Lineups as they ended each week: every player once, in the newest slot, with points."""
+    return lineups.matchup_team_roster(load_tables(spark, root), newest_slot=True)
+
+
 def matchup_team_box(spark: SparkSession, root: str) -> DataFrame:
     return lineups.matchup_team_box(load_tables(spark, root))
 

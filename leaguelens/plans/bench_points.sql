@@ -1,4 +1,4 @@
-WITH e AS {{matchup_team_roster}},
+WITH e AS {{weekly_lineup}},
 w AS (
   SELECT league_id, week, team_key, roster_id, min(total_points) AS weakest
   FROM e

@@ -14,10 +14,10 @@ roster size) or by one league-week, so groups stay small at any scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.functions import league_of, split_cents, team_number, to_decimal, to_int
+from leaguelens.functions import blank_null, league_of, split_cents, team_number, to_decimal, to_int
 from leaguelens.operators import latest_rows
 from leaguelens.operators.joins import bounded_broadcast
 from leaguelens.operators.collect import map_sorted, sorted_entries
@@ -30,19 +30,21 @@ from leaguelens.session import checkpoint_dir
 from leaguelens.tables import TS, Tables
 
 
-def lineup_entries(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+def lineup_entries(t: Tables, rules: LeagueRules = DEFAULT_RULES, newest_slot: bool = False) -> DataFrame:
     """Kept lineup entries: (league_id, week, team_key, roster_id, player_key, selected_position, starter_key).
 
     Per (week, team, position) the newest entries up to the position's cap
     are kept; ties on load time go to the smaller player key.  Positions
     without a cap are not kept.  A player kept under two positions gives
-    two entries.
+    two entries, unless ``newest_slot`` first leaves each player only the
+    position of the week's newest load, where its points counted.
     """
-    reduced = (
-        t.rosters.select(to_int("week").alias("week"), "team_key", "player_key", "selected_position", TS)
-        .groupBy("week", "team_key", "player_key", "selected_position")
-        .agg(F.max(TS).alias("_ts"))
-    )
+    slots = t.rosters.select(to_int("week").alias("week"), "team_key", "player_key", "selected_position", TS)
+    if newest_slot:
+        newest = F.max_by("selected_position", F.struct(TS, "selected_position"))
+        reduced = slots.groupBy("week", "team_key", "player_key").agg(newest.alias("selected_position"), F.max(TS).alias("_ts"))
+    else:
+        reduced = slots.groupBy("week", "team_key", "player_key", "selected_position").agg(F.max(TS).alias("_ts"))
     kept = top_k_by_category(
         reduced,
         ["week", "team_key"],
@@ -61,12 +63,12 @@ def lineup_entries(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def matchup_team_roster(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+def matchup_team_roster(t: Tables, rules: LeagueRules = DEFAULT_RULES, newest_slot: bool = False) -> DataFrame:
     """Lineup entries with each player's weekly fantasy points in that league."""
     pts = player_week_points(t).select(
         F.col("league_key").alias("league_id"), "week", "player_key", F.col("fantasy_points").alias("total_points")
     )
-    return lineup_entries(t, rules).join(pts, ["league_id", "week", "player_key"], "left").select(
+    return lineup_entries(t, rules, newest_slot).join(pts, ["league_id", "week", "player_key"], "left").select(
         "league_id", "week", "team_key", "roster_id", "player_key", "selected_position", "starter_key", "total_points"
     )
 
@@ -100,8 +102,11 @@ def bench_summary(entries: DataFrame) -> DataFrame:
 
 
 def bench_points(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
-    """Lineup review per team-week: points started, points left on the bench, bench players who beat a starter."""
-    return bench_summary(matchup_team_roster(t, rules))
+    """Lineup review per team-week: points started, points left on the bench, bench players who beat a starter.
+
+    A player moved during the week counts once, in the newest slot.
+    """
+    return bench_summary(matchup_team_roster(t, rules, newest_slot=True))
 
 
 # Started slots reported by position_points, with their column names.
@@ -114,11 +119,12 @@ def position_points(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
 
     A pivot over the listed slots (no pass to discover them), so it is one
     grouped aggregate on team-week; a slot with no scored entry gives zero.
+    A player moved during the week counts once, in the newest slot.
     """
     team_week = ["league_id", "week", "team_key", "roster_id"]
     zero = F.lit(0).cast("decimal(18,2)")
     wide = (
-        matchup_team_roster(t, rules)
+        matchup_team_roster(t, rules, newest_slot=True)
         .groupBy(*team_week)
         .pivot("selected_position", list(SLOT_COLUMNS))
         .agg(F.sum("total_points"))
@@ -141,24 +147,21 @@ def optimal_lineup(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     of QB, RB, WR, TE and DEF) take its highest scorers, then the flex
     slots take the highest scorers left among RB, WR and TE; with one
     position per player this greedy choice is the best lineup.  Ties go to
-    the smaller player key; players without points fill slots last and
-    add nothing.  ``points_left`` is ``optimal_points - started_points``,
+    the smaller player key.  A slot is left empty rather than given to a
+    player without points or below zero.  ``points_left`` is ``optimal_points - started_points``,
     where ``started_points`` is the starters' score as in ``bench_points``.
 
-    The lineup entries are reduced once to one row per team-week and
-    player (carrying its started points), so both sums come from a single
-    pass; both windows partition by team-week after one exchange, and a
+    Each player has one entry, in its newest slot of the week, so both sums
+    come from a single pass; both windows partition by team-week after one exchange, and a
     team-week holds at most the roster's entries.
     """
     team_week = ["league_id", "week", "team_key", "roster_id"]
-    players = (
-        matchup_team_roster(t, rules)
-        .groupBy(*team_week, "player_key")
-        .agg(
-            F.max("total_points").alias("points"),
-            F.max(~F.col("selected_position").eqNullSafe("IR")).alias("_available"),
-            F.sum(F.when(F.col("starter_key").isNotNull(), F.col("total_points"))).alias("_started"),
-        )
+    players = matchup_team_roster(t, rules, newest_slot=True).select(
+        *team_week,
+        "player_key",
+        F.col("total_points").alias("points"),
+        (~F.col("selected_position").eqNullSafe("IR")).alias("_available"),
+        F.when(F.col("starter_key").isNotNull(), F.col("total_points")).alias("_started"),
     )
     positions = latest_rows(t.rosters, ["week", "team_key", "player_key"], ["primary_position"]).select(
         to_int("week").alias("week"), "team_key", "player_key", "primary_position"
@@ -183,7 +186,7 @@ def optimal_lineup(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
         ranked.withColumn("_chosen", chosen)
         .groupBy(*team_week)
         .agg(
-            F.coalesce(F.sum(F.when(F.col("_chosen"), F.col("points"))), zero).cast("decimal(18,2)").alias("optimal_points"),
+            F.coalesce(F.sum(F.when(F.col("_chosen") & (F.col("points") > 0), F.col("points"))), zero).cast("decimal(18,2)").alias("optimal_points"),
             F.coalesce(F.sum("_started"), zero).cast("decimal(18,2)").alias("started_points"),
         )
     )
@@ -231,22 +234,24 @@ def team_lineups(entries: DataFrame) -> DataFrame:
 
 
 def scoped_to_leagues(t: Tables, leagues: DataFrame) -> Tables:
-    """The bundle with rosters and player stats cut to the given leagues before any aggregation.
+    """The bundle with its team and player tables cut to the given leagues before any window or aggregation.
 
     The league list is broadcast when it is provably small (checked), so
     the large tables are filtered in their scan stage and only the rows of
     those leagues are shuffled; otherwise the cut is a shuffle semi-join.
     """
     keep = bounded_broadcast(leagues.select(F.col("league_key").alias("_league")))
-    rosters = t.rosters.join(keep, league_of("team_key") == keep["_league"], "left_semi")
-    stats = t.player_stats.join(keep, F.col("league_key") == keep["_league"], "left_semi")
-    return Tables.of(
-        t.spark,
-        rosters=rosters,
-        player_stats=stats,
-        stat_modifiers=t.stat_modifiers,
-        stat_categories=t.stat_categories,
-        players=t.players,
+
+    def cut(df: DataFrame, league: Column) -> DataFrame:
+        return df.join(keep, league == keep["_league"], "left_semi")
+
+    # both sides of a game belong to one league; a bye has one side only
+    of_game = league_of(F.coalesce(blank_null("team_1_key"), "team_2_key"))
+    return t.replaced(
+        rosters=lambda: cut(t.rosters, league_of("team_key")),
+        teams=lambda: cut(t.teams, league_of("team_key")),
+        matchups=lambda: cut(t.matchups, of_game),
+        player_stats=lambda: cut(t.player_stats, F.col("league_key")),
     )
 
 
@@ -271,8 +276,9 @@ def season_schedule(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     """
     from leaguelens.plans.brackets import round_one_pairings
 
-    wr = standings if standings is not None else weekly_rankings(t)
     cur = current_leagues(t)
+    t = scoped_to_leagues(t, cur)
+    wr = standings if standings is not None else weekly_rankings(t)
     games = latest_rows(
         t.matchups, ["week", "team_1_key", "team_2_key"], ["team_1_points", "team_2_points"]
     ).select(
@@ -449,17 +455,14 @@ def league_rosters(t: Tables, rosters: DataFrame | None = None) -> DataFrame:
     The current week is the league's current week, or its latest week with
     roster documents when the current week has none yet (games not scored).
     """
-    r = rosters if rosters is not None else roster_team_week(t)
     cur = current_leagues(t).select(F.col("league_key").alias("league_id"), "current_week")
-    weeks = (
-        r.select("league_id", "week")
-        .join(cur, "league_id")
-        .where(F.col("week") <= F.col("current_week"))
-        .groupBy("league_id")
-        .agg(F.max("week").alias("week"))
-    )
+    r = rosters if rosters is not None else roster_team_week(scoped_to_leagues(t, cur.withColumnRenamed("league_id", "league_key")))
+    latest = F.max("week").over(Window.partitionBy("league_id"))
     return (
-        r.join(weeks, ["league_id", "week"], "inner")
+        r.join(cur, "league_id")
+        .where(F.col("week") <= F.col("current_week"))
+        .withColumn("_latest", latest)
+        .where("week = _latest")
         .groupBy("league_id")
         .agg(sorted_entries([F.col("roster_id"), F.col("owner_id")], F.struct(*ROSTER_DOC)).alias("league_rosters"))
     )

@@ -1,4 +1,4 @@
-WITH e AS {{matchup_team_roster}},
+WITH e AS {{weekly_lineup}},
 players AS (
   SELECT league_id, week, team_key, roster_id, player_key, max(total_points) AS points
   FROM e
@@ -31,7 +31,7 @@ flex AS (
 ),
 optimal AS (
   SELECT league_id, week, team_key, roster_id,
-         coalesce(sum(points) FILTER (WHERE fixed OR (cand AND frn <= 2)), 0) AS optimal_points
+         coalesce(sum(points) FILTER (WHERE points > 0 AND (fixed OR (cand AND frn <= 2))), 0) AS optimal_points
   FROM flex
   GROUP BY 1, 2, 3, 4
 ),

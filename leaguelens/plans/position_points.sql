@@ -1,4 +1,4 @@
-WITH e AS {{matchup_team_roster}}
+WITH e AS {{weekly_lineup}}
 SELECT league_id, week, team_key, roster_id,
        CAST(coalesce(sum(total_points) FILTER (WHERE selected_position = 'QB'), 0) AS DECIMAL(18, 2)) AS qb_points,
        CAST(coalesce(sum(total_points) FILTER (WHERE selected_position = 'RB'), 0) AS DECIMAL(18, 2)) AS rb_points,

@@ -161,22 +161,22 @@ def scoring_settings_long(t: Tables) -> DataFrame:
     """Per game, league and stat: the stat's slug and weight (0 for unweighted stats).
 
     A category that no league weights gives one row with a NULL league.
+    All leagues of a game share its few (game, stat) keys, so the weights stay
+    where they are and the small category table is broadcast to them.
     """
+    none = F.lit(0).cast("decimal(4,2)")
     cats = stat_categories_by_game(t).select(
         F.col("game").alias("game_key"), "stat_id", slugify("display_name").alias("display_name")
     )
+    game = parse_key_part("league_key", 1).alias("game_key")
     weights = latest_weights(t).select(
-        parse_key_part("league_key", 1).alias("game_key"),
-        "league_key",
-        "stat_id",
-        F.coalesce(to_decimal("value", 4, 2), F.lit(0).cast("decimal(4,2)")).alias("stat_modifier"),
+        game, "league_key", "stat_id", F.coalesce(to_decimal("value", 4, 2), none).alias("stat_modifier")
     )
-    return cats.join(weights, ["game_key", "stat_id"], "left").select(
-        "game_key",
-        "league_key",
-        "stat_id",
-        "display_name",
-        F.coalesce("stat_modifier", F.lit(0).cast("decimal(4,2)")).alias("stat_modifier"),
+    columns = ["game_key", "league_key", "stat_id", "display_name", "stat_modifier"]
+    weighted = weights.join(bounded_broadcast(cats), ["game_key", "stat_id"]).select(*columns)
+    unweighted = cats.join(t.stat_modifiers.select(game, "stat_id").distinct(), ["game_key", "stat_id"], "left_anti")
+    return weighted.unionByName(
+        unweighted.withColumn("league_key", F.lit(None).cast("string")).withColumn("stat_modifier", none).select(*columns)
     )
 
 

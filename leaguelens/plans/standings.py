@@ -31,17 +31,26 @@ def team_names(t: Tables) -> DataFrame:
 
 
 def matchup_results(t: Tables) -> DataFrame:
-    """One row per game: latest scores, both team names, the declared winner's name."""
+    """One row per game: latest scores, both team names, the declared winner's name.
+
+    The winner's name is that of the side that won.  Only a declared winner
+    that is neither side is looked up; the other games carry keys that match
+    no team and differ from game to game, so games without a winner don't
+    meet in one task.
+    """
     m = latest_matchups(t)
     names = team_names(t)
     m = m.withColumn("week", to_int("week"))
     n1 = names.select("week", F.col("team_key").alias("team_1_key"), F.col("name").alias("team_1_name"))
     n2 = names.select("week", F.col("team_key").alias("team_2_key"), F.col("name").alias("team_2_name"))
-    nw = names.select("week", F.col("team_key").alias("winner_team_key"), F.col("name").alias("winner_team_name"))
+    nw = names.select("week", F.col("team_key").alias("_stray"), F.col("name").alias("_stray_name"))
+    winner = F.col("winner_team_key")
+    known = is_blank("winner_team_key") | winner.eqNullSafe(F.col("team_1_key")) | winner.eqNullSafe(F.col("team_2_key"))
+    m = m.withColumn("_stray", F.when(known, F.concat_ws(" ", F.lit("none"), "team_1_key", "team_2_key")).otherwise(winner))
     return (
         m.join(n1, ["week", "team_1_key"], "left")
         .join(n2, ["week", "team_2_key"], "left")
-        .join(nw, ["week", "winner_team_key"], "left")
+        .join(nw, ["week", "_stray"], "left")
         .select(
             "league_key",
             "week",
@@ -52,7 +61,11 @@ def matchup_results(t: Tables) -> DataFrame:
             "team_2_name",
             to_decimal("team_2_points").alias("team_2_points"),
             "winner_team_key",
-            F.when(~is_blank("winner_team_key"), F.col("winner_team_name")).alias("winner_team_name"),
+            F.when(is_blank("winner_team_key"), F.lit(None))
+            .when(winner == F.col("team_1_key"), F.col("team_1_name"))
+            .when(winner == F.col("team_2_key"), F.col("team_2_name"))
+            .otherwise(F.col("_stray_name"))
+            .alias("winner_team_name"),
         )
     )
 

@@ -7,6 +7,7 @@ stored again at every poll, so "latest" means greatest load time per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._made: dict[str, Callable[[], DataFrame]] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -65,11 +67,19 @@ class Tables:
         t._cache.update(frames)
         return t
 
+    def replaced(self, **frames: Callable[[], DataFrame]) -> "Tables":
+        """This bundle with some tables made by the given functions, each when it is first read."""
+        t = Tables(self.spark, self.root)
+        t._cache.update({k: v for k, v in self._cache.items() if k not in frames})
+        t._made.update({**self._made, **frames})
+        return t
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SNAPSHOT_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            made = self._made.get(name)
+            self._cache[name] = made() if made else read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:

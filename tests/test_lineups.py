@@ -111,6 +111,32 @@ def test_optimal_lineup_by_hand(spark):
     assert (row.optimal_points, row.started_points, row.points_left) == (Decimal("83.00"), Decimal("54.00"), Decimal("29.00"))
 
 
+def test_reports_of_a_player_moved_during_the_week(spark):
+    from builders import load, text_frame
+    from leaguelens.plans.lineups import bench_points, optimal_lineup, position_points
+    from leaguelens.tables import Tables
+
+    league, team = "9.l.6", "9.l.6.t.1"
+    # r1 moves from the bench into the lineup; the started defence has no points and the benched one lost some
+    slots = [("r1", "BN", "RB", 1), ("r1", "RB", "RB", 2), ("d1", "DEF", "DEF", 1), ("d2", "BN", "DEF", 1)]
+    rosters = text_frame(
+        spark,
+        ["week", "team_key", "player_key", "selected_position", "primary_position"],
+        [("1", team, p, slot, pos, load(n)) for p, slot, pos, n in slots],
+    )
+    stats = text_frame(
+        spark,
+        ["week", "player_key", "stat_id", "league_key", "stat_value", "total_points"],
+        [("1", p, "5", league, points, "", load(1)) for p, points in (("r1", "10"), ("d2", "-3"))],
+    )
+    weights = text_frame(spark, ["league_key", "stat_id", "value"], [(league, "5", "1", load(0))])
+    t = Tables.of(spark, rosters=rosters, player_stats=stats, stat_modifiers=weights)
+    [review], [slot], [best] = bench_points(t).collect(), position_points(t).collect(), optimal_lineup(t).collect()
+    assert (review.starter_points, review.bench_points) == (Decimal("10.00"), Decimal("-3.00"))
+    assert (slot.rb_points, slot.bench_points) == (Decimal("10.00"), Decimal("-3.00"))
+    assert (best.optimal_points, best.started_points, best.points_left) == (Decimal("10.00"), Decimal("10.00"), Decimal("0.00"))
+
+
 def test_position_points_add_up_to_the_bench_summary(spark, data_dir):
     import os
 

@@ -12,11 +12,15 @@ widened with a schema discovered over all rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaguelens.functions import blank_null
+from leaguelens.operators.maintenance import dedup_changes
+
 # Fields of a projection record that form the info table.
 INFO_FIELDS = [
     "opponent", "company", "team", "player_id", "game_id", "sport",
@@ -89,10 +93,10 @@ def _keyed(m: Column, id_name: str, id_value: Column, week: Column) -> Column:
     return F.map_concat(F.map_filter(base, lambda k, v: ~k.isin(id_name, "week")), ids)
 
 
-def split_projections(df: DataFrame) -> dict[str, DataFrame]:
+def split_projections(df: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Split projection records into ``info``, ``player``, ``metadata`` and ``stats`` frames.
 
-    Every frame carries ``player_id`` and ``week``.  The player frame has
+    Every frame carries ``player_id``, ``week`` and the ``carry`` columns.  The player frame has
     one row per listed fantasy position (a profile without positions
     keeps one row); the metadata frame folds override keys; a record
     without metadata still gives a key-only metadata row.
@@ -101,17 +105,19 @@ def split_projections(df: DataFrame) -> dict[str, DataFrame]:
     player = df.select(
         "player_id",
         "week",
+        *carry,
         *[F.col(f"player.{f.name}").alias(f.name) for f in PROFILE_TYPE.fields if f.name not in ("metadata", "fantasy_positions")],
         F.explode_outer("player.fantasy_positions").alias("fantasy_positions"),
     )
     metadata = df.select(
         "player_id",
         "week",
+        *carry,
         fold_prefixed_keys(_keyed(F.col("player.metadata"), "player_id", F.col("player_id"), F.col("week"))).alias(
             "metadata"
         ),
     )
-    stats = df.select("player_id", "week", F.coalesce("stats", F.create_map().cast("map<string,double>")).alias("stats"))
+    stats = df.select("player_id", "week", *carry, F.coalesce("stats", F.create_map().cast("map<string,double>")).alias("stats"))
     return {"info": info, "player": player, "metadata": metadata, "stats": stats}
 
 
@@ -207,6 +213,17 @@ def union_relaxed(frames: Sequence[DataFrame]) -> DataFrame:
     return out.select(*[F.col(c).cast(target[c]).alias(c) for c in target])
 
 
+# What identifies a row of each feed table within its season and week.
+FEED_KEYS = {
+    "projection_info": ["player_id", "season_type", "category", "company"],
+    "projection_player": ["player_id", "fantasy_positions"],
+    "projection_metadata": ["player_id"],
+    "projection_stats": ["player_id"],
+    "directory_info": ["sleeper_id"],
+    "directory_metadata": ["sleeper_id"],
+}
+
+
 def load_player_feed(
     spark: SparkSession,
     projections_path: str,
@@ -221,26 +238,35 @@ def load_player_feed(
     Tuesdays counted), archives both landed feeds raw, writes the six flat
     tables (projection info, player, metadata, stats; directory info and
     metadata) and removes repeated snapshots from each, refreshing only
-    the weeks this load touched.  Sparse objects are widened to one column
-    per key found in any row.  Returns the current version of each table.
+    the weeks this load touched.  A snapshot is repeated if it equals the one
+    before it of the same record, so a value that comes back counts as a
+    change and the newest row is always current.  Every table has a season
+    and a week: the record's own, or those of ``as_of`` where it has none.
+    Sparse objects are widened to one column per key found in any row.
+    Returns the current version of each table.
     """
     from leaguelens.sources import versions
-    from leaguelens.sources.calendar import local_date, poll_week
+    from leaguelens.sources.calendar import local_date, poll_week, season_of
 
     run_week = poll_week(local_date(as_of), include_tuesday=True).cast("string")
+    run_season = season_of(local_date(as_of)).cast("string")
     for name, path in (("projections", projections_path), ("directory", directory_path)):
         spark.read.text(path).select("value", as_of.cast("timestamp_ntz").alias("inserted_timestamp")).write.mode(
             "append"
         ).parquet(f"{folder}/raw/{name}")
-    proj = split_projections(read_json_records(spark, projections_path, multi_line=multi_line))
-    directory = split_player_directory(read_json_keyed(spark, directory_path), run_week)
+    records = read_json_records(spark, projections_path, multi_line=multi_line).withColumns(
+        {"season": F.coalesce(blank_null("season"), run_season), "week": F.coalesce(blank_null("week"), run_week)}
+    )
+    proj = split_projections(records, carry=["season"])
+    entries = split_player_directory(read_json_keyed(spark, directory_path), run_week)
+    directory = {name: df.withColumn("season", run_season) for name, df in entries.items()}
     tables = {
         "projection_info": proj["info"],
         "projection_player": proj["player"],
-        "projection_metadata": widen_map(proj["metadata"], "metadata", ["player_id", "week"]),
-        "projection_stats": widen_map(proj["stats"], "stats", ["player_id", "week"]),
-        "directory_info": widen_map(directory["info"], "fields", ["sleeper_id", "week"]),
-        "directory_metadata": widen_map(directory["metadata"], "metadata", ["sleeper_id", "week"]),
+        "projection_metadata": widen_map(proj["metadata"], "metadata", ["player_id", "season", "week"]),
+        "projection_stats": widen_map(proj["stats"], "stats", ["player_id", "season", "week"]),
+        "directory_info": widen_map(directory["info"], "fields", ["sleeper_id", "season", "week"]),
+        "directory_metadata": widen_map(directory["metadata"], "metadata", ["sleeper_id", "season", "week"]),
     }
     load_id = versions.new_load_id()
     out = {}
@@ -248,9 +274,10 @@ def load_player_feed(
         stamped = df.select(
             *[F.col(c).cast("string").alias(c) for c in df.columns],
             as_of.cast("timestamp_ntz").alias("inserted_timestamp"),
-            F.coalesce(F.col("week").cast("string"), F.lit("none")).alias("part"),
+            F.concat_ws("w", "season", "week").alias("part"),
         )
+        changes = partial(dedup_changes, keys=["part", "season", "week", *FEED_KEYS[name]])
         out[name] = versions.refresh(
-            spark, stamped, f"{folder}/snapshots/{name}", f"{folder}/current/{name}", "part", load_id
+            spark, stamped, f"{folder}/snapshots/{name}", f"{folder}/current/{name}", "part", load_id, dedup=changes
         )
     return out

@@ -217,7 +217,31 @@ def test_feed_load_refreshes_only_its_weeks(spark):
     versions = sorted(os.listdir(os.path.join(folder, "current", "projection_info")))
     parts = [sorted(d for d in os.listdir(os.path.join(folder, "current", "projection_info", v)) if d.startswith("part="))
              for v in versions]
-    assert parts == [["part=3"], ["part=3"], ["part=4"]]
+    assert parts == [["part=2023w3"], ["part=2023w3"], ["part=2023w4"]]
+
+
+def test_feed_load_keeps_returning_values_and_seasons_apart(spark):
+    import json
+    import os
+
+    from leaguelens.sources.player_feed import load_player_feed
+
+    base = tempfile.mkdtemp(prefix="feed-")
+    # Made-up injury reports: a status that comes back, then the same week a year later.
+    loads = [((2023, 9, 20), "Out"), ((2023, 9, 21), "Questionable"), ((2023, 9, 22), "Out"), ((2023, 9, 23), "Out"), ((2024, 9, 18), "Out")]
+    for n, (day, status) in enumerate(loads):
+        proj, directory = os.path.join(base, f"proj{n}"), os.path.join(base, f"dir{n}")
+        os.makedirs(proj)
+        os.makedirs(directory)
+        with open(os.path.join(proj, "p.json"), "w") as f:
+            json.dump([{"player_id": "p1", "week": "3", "player": {"injury_status": status}, "stats": {"rec": 1.0}}], f)
+        with open(os.path.join(directory, "d.json"), "w") as f:
+            f.write(json.dumps({"p1": {"injury_status": status}}) + "\n")
+        out = load_player_feed(spark, proj, directory, os.path.join(base, "tables"), F.lit(dt_at(*day)))
+    assert all({"season", "week"} <= set(df.columns) for df in out.values())
+    rows = sorted(out["projection_player"].collect(), key=lambda r: r.inserted_timestamp)
+    assert [(r.season, r.injury_status) for r in rows] == [("2023", "Out"), ("2023", "Questionable"), ("2023", "Out"), ("2024", "Out")]
+    assert sorted(r.season for r in out["projection_stats"].collect()) == ["2023", "2024"]
 
 
 def dt_at(y: int, m: int, d: int):

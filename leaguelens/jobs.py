@@ -46,6 +46,10 @@ def manager_rivalries(spark: SparkSession, root: str) -> DataFrame:
     return standings.manager_rivalries(load_tables(spark, root))
 
 
+def score_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return standings.score_corrections(load_tables(spark, root))
+
+
 def all_play_record(spark: SparkSession, root: str) -> DataFrame:
     return standings.all_play_record(load_tables(spark, root))
 

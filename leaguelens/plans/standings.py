@@ -264,6 +264,42 @@ def all_play_record(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     )
 
 
+def score_corrections(t: Tables) -> DataFrame:
+    """Log of score changes after a game was final, to explain standings that moved later.
+
+    Snapshots of a finished game with both scores are taken in load order;
+    each whose scores differ from the one before gives a row with the
+    scores before and after.  ``lead_changed`` tells whether another team,
+    or none, is ahead since.  Live polls and snapshots without a score play
+    no part.  One exchange on the game, which holds only its own polls.
+    """
+    game = Window.partitionBy(*MATCHUP_KEY).orderBy(TS, "team_1_after", "team_2_after")
+    final = t.matchups.where("status = 'postevent'").select(
+        "league_key",
+        *MATCHUP_KEY,
+        TS,
+        to_decimal("team_1_points", 8, 2).alias("team_1_after"),
+        to_decimal("team_2_points", 8, 2).alias("team_2_after"),
+    )
+    scored = final.where("team_1_after IS NOT NULL AND team_2_after IS NOT NULL")
+    before = scored.withColumn("team_1_before", F.lag("team_1_after").over(game)).withColumn(
+        "team_2_before", F.lag("team_2_after").over(game)
+    )
+    lead = lambda when: F.signum(F.col(f"team_1_{when}") - F.col(f"team_2_{when}"))
+    return before.where("team_1_before <> team_1_after OR team_2_before <> team_2_after").select(
+        "league_key",
+        to_int("week").alias("week"),
+        "team_1_key",
+        "team_2_key",
+        F.col(TS).alias("corrected_at"),
+        "team_1_before",
+        "team_1_after",
+        "team_2_before",
+        "team_2_after",
+        (lead("before") != lead("after")).alias("lead_changed"),
+    )
+
+
 def team_season_summary(t: Tables, standings: DataFrame | None = None) -> DataFrame:
     """One row per team and league-season: record, top finishes, points, best week and final rank.
 

@@ -42,7 +42,7 @@ def test_routing_fills_week_and_rejects_unknown_columns(spark):
     cols = {"teams": ["week", "team_key", "name"], "rosters": ["week", "team_key", "player_key"]}
     routes = [Route("roster", "teams", "teams"), Route("roster", "rosters", "rosters")]
     raw = _payloads(spark, [
-        ("roster", '{"teams": [{"team_key": "t1", "name": "A"}], "rosters": []}', "2023", "l", None, load(1)),
+        ("roster", '{"teams": [{"team_key": "t1", "name": "A"}], "rosters": []}', "2023", "l", "7", load(1)),
         ("roster", '{"rosters": [{"team_key": "t1", "player_key": "p", "week": null}]}', "2023", "l", "4", load(2)),
     ])
     out = route_payloads(raw, routes, cols)

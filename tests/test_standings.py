@@ -171,3 +171,26 @@ def test_manager_rivalries_follow_managers_across_leagues(spark):
         r = got[pair]
         assert (r.games, r.wins, r.losses) == (2 * h.games, 2 * h.wins, 2 * h.losses)
         assert (r.points_for, r.points_against) == (2 * h.points_for, 2 * h.points_against)
+
+
+def test_score_corrections_by_hand(spark):
+    from decimal import Decimal
+
+    from builders import load, text_frame
+    from leaguelens.plans.standings import score_corrections
+    from leaguelens.tables import Tables
+
+    a, b = "9.l.1.t.1", "9.l.1.t.2"
+    polls = [("90", "80", "midevent"), ("101.5", "100", "postevent"), ("101.50", "100", "postevent"), ("", "100", "postevent"),
+             ("99", "100", "postevent"), ("101.5", "100", "postevent"), ("102", "100", "postevent")]
+    matchups = text_frame(
+        spark,
+        ["week", "team_1_key", "team_2_key", "league_key", "team_1_points", "team_2_points", "status"],
+        [("3", a, b, "9.l.1", p1, p2, status, load(n)) for n, (p1, p2, status) in enumerate(polls)],
+    )
+    rows = sorted(score_corrections(Tables.of(spark, matchups=matchups)).collect(), key=lambda r: r.corrected_at)
+    assert [(r.corrected_at, r.team_1_before, r.team_1_after, r.lead_changed) for r in rows] == [
+        (load(4), Decimal("101.50"), Decimal("99.00"), True),
+        (load(5), Decimal("99.00"), Decimal("101.50"), True),
+        (load(6), Decimal("101.50"), Decimal("102.00"), False),
+    ]

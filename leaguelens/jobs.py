@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.functions import to_int
 from leaguelens.operators import latest_per_key, maintenance
-from leaguelens.plans import brackets, catalog, drafts, leagues, lineups, members, scoring, standings, transactions
+from leaguelens.plans import brackets, catalog, drafts, leagues, lineups, members, odds, projections, records, scoring, standings, transactions, waivers
 from leaguelens.session import work_folder
-from leaguelens.sources import calendar, files, keys
+from leaguelens.sources import calendar, files, keys, landed
 from leaguelens.tables import SNAPSHOT_TABLES, TS, load_tables
 
 
@@ -335,3 +335,25 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(r, SNAPSHOT_TABLES["rosters"].key).select(
         "week", "team_key", "player_key", "selected_position", "primary_position", TS
     )
+
+
+def record_book(spark: SparkSession, root: str) -> DataFrame:
+    return records.record_book(load_tables(spark, root))
+
+
+def playoff_odds(spark: SparkSession, root: str) -> DataFrame:
+    return odds.playoff_odds(load_tables(spark, root))
+
+
+def projection_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return projections.projection_accuracy(load_tables(spark, root), spark.read.parquet(f"{root}/feed_responses.parquet"))
+
+
+def free_agents(spark: SparkSession, root: str) -> DataFrame:
+    return waivers.free_agents(load_tables(spark, root))
+
+
+def load_landed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed responses into a new store and return its contents."""
+    responses = spark.read.parquet(f"{root}/league_responses.parquet")
+    return landed.load_landed_responses(responses, work_folder(spark, "league-store"), first=True)

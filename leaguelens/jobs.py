@@ -320,9 +320,9 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
-    names = catalog.register_views(spark, t, work_folder(spark, "views"))
-    return catalog.registered_view_counts(spark, names)
+    """Register every table and view for SQL and return their names."""
+    names = catalog.register_views(spark, load_tables(spark, root), work_folder(spark, "views"))
+    return spark.createDataFrame([(name,) for name in names], "view_name string")
 
 
 def publish_league_documents(spark: SparkSession, root: str) -> DataFrame:

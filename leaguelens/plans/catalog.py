@@ -90,15 +90,6 @@ def register_views(spark: SparkSession, t: Tables, shared_folder: str | None = N
     return names
 
 
-def registered_view_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Row count of every registered name, each read back through SQL."""
-    parts = [spark.sql(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM `{n}`") for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Document families and the view each is served from.
 DOCUMENT_FAMILIES = {
     "league": "league_document",

@@ -25,6 +25,9 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequenc
     reader that filters or semi-joins on those columns skips the rest.
     """
     path = f"{folder}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    if partition_by:
+        # few files a folder, while a large folder still spreads over several tasks
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -33,12 +36,14 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequenc
 
 
 def read_batches(
-    spark: SparkSession, folder: str, schema: StructType, partition_fields: Sequence[StructField] = ()
+    spark: SparkSession, folder: str, schema: StructType, partition_fields: Sequence[StructField] = (), before: int | None = None
 ) -> DataFrame:
     """All committed batches under ``folder``, one attempt per batch.
 
     ``partition_fields`` are the columns the batches were partitioned by;
     they are kept in the result so that filters on them prune folders.
+    ``before`` leaves out that batch and later ones, for a batch that reads
+    what came before it and may run again.
     """
     full = StructType(
         list(schema.fields)
@@ -53,5 +58,7 @@ def read_batches(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], kept)
+    if before is not None:
+        df = df.where(F.col("batch") < before)
     chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")

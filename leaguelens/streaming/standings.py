@@ -32,6 +32,9 @@ JSON_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFor
 
 PUBLISHED = ["league_key", "week", "team_key", "points_for", "running_points_for", "overall_rank", "modified_timestamp"]
 
+# Folders that a micro-batch's rows are laid out in, by a hash of their league.
+BUCKETS = 64
+
 # Game columns the standings depend on.
 SCORE_COLUMNS = ["team_1_points", "team_2_points", "winner_team_key"]
 
@@ -110,23 +113,24 @@ def stream_standings(
         )
     both = streams[0].unionByName(streams[1])
 
-    league_field = [StructField("league", StringType())]
+    with_league = {table: StructType([*schema.fields, StructField("league", StringType())]) for table, schema in schemas.items()}
+    bucket = F.pmod(F.xxhash64("league"), F.lit(BUCKETS)).cast("int").alias("bucket")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         for table in ("matchups", "teams"):
             rows = batch.where(F.col("table") == table).select(
                 F.from_json("row", schemas[table], JSON_TIME).alias("r"), F.col("league_key").alias("league")
-            ).select("r.*", "league")
-            write_batch(rows, f"{folder}/snapshots/{table}", batch_id, ["league"])
-        # Snapshot batches are laid out by league, so the semi-join with the
-        # touched leagues reads only their folders when the touched set is
-        # small enough to broadcast (checked), and scans all otherwise.
-        touched = bounded_broadcast(batch.select(F.col("league_key").alias("league")).distinct())
+            ).select("r.*", "league", bucket)
+            write_batch(rows, f"{folder}/snapshots/{table}", batch_id, ["bucket"])
+        # Snapshot batches are laid out in a fixed number of league buckets, so
+        # the semi-join with the touched leagues reads only their buckets when the
+        # touched set is small enough to broadcast (checked), and scans all otherwise.
+        touched = bounded_broadcast(batch.select(F.col("league_key").alias("league")).distinct().select("league", bucket))
         frames = {}
         for table in ("matchups", "teams"):
-            all_rows = read_batches(bs, f"{folder}/snapshots/{table}", schemas[table], league_field)
-            frames[table] = all_rows.join(touched, "league", "left_semi").drop("league")
+            all_rows = read_batches(bs, f"{folder}/snapshots/{table}", with_league[table], [StructField("bucket", IntegerType())])
+            frames[table] = all_rows.join(touched, ["bucket", "league"], "left_semi").drop("bucket", "league")
         fresh = published_standings(Tables.of(bs, **frames))
         write_batch(fresh, f"{folder}/published", batch_id)
 

@@ -3,7 +3,7 @@
 A passage counts from ``WIDTH`` bytes on.  All windows of that width are dealt to shards by their smallest
 hash of ``GRAM`` neighbouring bytes: equal windows have the same one, so they meet, and windows that follow each other
 mostly share it and travel together as one segment.  Segments whose hash occurs once in the corpus never leave
-their document.  Of equal segments one is kept with its count, and the different ones of a shard get a suffix array
+their document, unless they repeat a window themselves, as periodic text does.  Of equal segments one is kept with its count, and the different ones of a shard get a suffix array
 by induced sorting.  Its permuted common prefixes tell which windows start anywhere else.
 """
 
@@ -58,18 +58,25 @@ def segments(body: bytes, width: int, gram: int) -> Iterator[tuple[np.ndarray, n
         yield least[first], first + start, end + start
 
 
+def repeats_itself(body: bytes, first: int, end: int, width: int) -> bool:
+    """Whether windows of one segment may be equal: the bytes that all of them share then occur once more in it."""
+    return body.find(body[end - 1 : first + width], end, end + width - 1) >= 0
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return ((hashes * _MIX) >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
 
 
 def _repeated_hashes(rows: DataFrame, width: int, gram: int) -> np.ndarray:
-    """A bit for every filter slot that two or more segments of the corpus hit."""
+    """A bit for every filter slot that two or more segments of the corpus hit, or one that may repeat a window itself."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column(0):
-                for hashes, _, _ in segments(text.as_py().encode(), width, gram):
-                    yield pa.RecordBatch.from_arrays([pa.array(_slot(hashes))], ["slot"])
+                body = text.as_py().encode()
+                for hashes, first, end in segments(body, width, gram):
+                    twice = [repeats_itself(body, a, b, width) for a, b in zip(first.tolist(), end.tolist())]
+                    yield pa.RecordBatch.from_arrays([pa.array(_slot(np.concatenate((hashes, hashes[twice]))))], ["slot"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
@@ -106,13 +113,17 @@ def _repeats(found: DataFrame, width: int, full_shard: int) -> DataFrame:
         runs = [[0, len(s) - width + 1] if n > 1 else _runs(f) for (_, s, n), f in zip(group, flags)]
         return rows([d for (d, _, _), r in zip(group, runs) if r], [r for r in runs if r])
 
+    def single(shard: list[tuple]) -> bool:
+        """Whether the shard needs no suffix array: all windows of its only segment are repeated, or none."""
+        return len(shard) == 1 and (shard[0][2] > 1 or not repeats_itself(shard[0][1], 0, len(shard[0][1]) - width + 1, width))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, size, shard, now, full = [], 0, [], None, False
         for batch in batches:
             alone = []
             for h, d, s, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if h != now:
-                    if len(shard) == 1:
+                    if single(shard):
                         alone += [x for x in shard if x[2] > 1]
                     else:
                         ready += shard
@@ -126,7 +137,7 @@ def _repeats(found: DataFrame, width: int, full_shard: int) -> DataFrame:
                     yield rows([x[0] for x in shard], [None] * len(shard), [x[1] for x in shard])
                     shard, full = [], True
             yield rows([d for d, _, _ in alone], [[0, len(s) - width + 1] for _, s, _ in alone])
-        if len(shard) == 1 and shard[0][2] > 1 or len(shard) > 1:
+        if not single(shard) or shard[0][2] > 1:
             ready += shard
         yield solved(ready)
 

@@ -88,6 +88,15 @@ def test_remove_repeats(spark, full_shard):
     assert {r.doc_id: tuple(r)[1:5] for r in got} == dict(enumerate(brute_repeats(texts, 40)))
 
 
+def test_lone_periodic_texts(spark):
+    # each occurs nowhere else, and all its windows of 200 bytes lie in one or two segments
+    periods = [("a", 300), ("b", 201), ("cd", 201), ("ef", 202), ("word ", 212), ("other ", 276), ("a longer unit of a period, ", 368)]
+    texts = [(unit * n)[:n] for unit, n in periods] + ["".join(random.Random(7).choices("abcdefgh", k=300))]
+    got = remove_repeats(frame(spark, enumerate(texts))).collect()
+    assert {r.doc_id: tuple(r)[1:5] for r in got} == dict(enumerate(brute_repeats(texts, 200)))
+    assert next(r.n_removed for r in got if r.doc_id == 0) == 300
+
+
 def test_repeated_windows():
     rng = random.Random(1)
     for _ in range(300):

@@ -21,10 +21,22 @@ from leaguelens.llm.common import text_of
 SYMBOLS = "#*$%&|<>"
 CHUNK = 4096
 # Bytes of text up to which a band holds, the lowest and the highest allowed ratio of
-# text to compressed size. Short texts can't show repetition, and long prose compresses
-# better because its words recur.
-BANDS = [(200, 0.0, 4.0), (1_000, 1.05, 6.0), (4_096, 1.2, 8.0), (32_768, 1.25, 12.0), (float("inf"), 1.3, 16.0)]
-CHUNK_BAND = (1.2, 8.0)
+# text to compressed size. The highest are those of text labelled good, and a twentieth
+# more. The lowest lie between good text and random characters in base64 (at most 1.33),
+# which can't be told apart up to 200 bytes. Good text joined to over 32 KB reaches 2.6,
+# and the last band leaves room for longer.
+BANDS = [
+    (200, 0.0, 1.55),
+    (400, 1.18, 1.75),
+    (700, 1.3, 1.93),
+    (1_000, 1.4, 2.05),
+    (2_000, 1.5, 2.26),
+    (4_096, 1.5, 2.33),
+    (8_192, 1.5, 2.45),
+    (32_768, 1.5, 2.6),
+    (float("inf"), 1.5, 3.0),
+]
+CHUNK_BAND = (1.5, 2.35)
 BAD_CHUNKS = 0.5
 
 _SCHEMA = (

@@ -127,7 +127,9 @@ def _with_spans(docs: DataFrame, *carried: Column) -> DataFrame:
     )
     names = [c for c in found.columns if not c.startswith("_")]
     based = found.select(*names, "_random", F.array_sort(F.concat("_assign", "_access", "_hex")).alias("base"))
-    more = F.filter("_random", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    # How far the base spans, in order of their starts, cover a random string without a gap.
+    reach = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+    more = F.filter("_random", lambda s: reach(s) < s["end"])
     return based.select(*names, "base", F.array_sort(F.concat("base", more)).alias("spans"))
 
 
@@ -141,8 +143,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     ``assign`` is a value of six or more characters given to a name such as
     ``password``, ``access`` an access key id, ``hex`` a run of 24 or more hexadecimal
-    digits, and ``entropy`` any other string of 20 or more characters that looks
-    random and overlaps none of these.  Positions count code points from 0; ends are
+    digits, and ``entropy`` any string of 20 or more characters that looks random
+    and isn't wholly covered by these.  Positions count code points from 0; ends are
     exclusive.  NULL and empty texts have none.  Repeated rows each get their row.
 
     Columns: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (of the

@@ -1,11 +1,12 @@
-"""Exact deduplication by merging sorted runs of text digests in a tree.
+"""Exact deduplication by grouping text digests in two levels.
 
 Each document gives a digest of its normalised text.  The documents are dealt
-into runs, and the runs merge level by level: at each level ``FAN_IN`` runs of
-the level below meet, their sorted digests are merged, and every digest keeps
-its smallest document id and its count.  A text that fills a large part of the
-corpus is therefore reduced to one row per run before it ever meets itself,
-and after the last level there is one row per distinct text.
+into runs, and Spark's own aggregates merge the runs level by level: at each
+level ``FAN_IN`` runs of the level below meet, and every digest keeps its
+smallest document id and its count.  They stand in for merging sorted runs; no
+order is needed.  A text that fills a large part of the corpus is therefore
+reduced to one row per run before it ever meets itself, and after the last
+level there is one row per distinct text.
 
 A merge is verified: digests only merge if the texts also agree in length and
 in a second hash that is independent of the first.

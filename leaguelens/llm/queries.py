@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm.exact_dedup import exact_duplicates
+from leaguelens.llm.filter_audit import audit_filters
 from leaguelens.llm.packing import pack_documents
 from leaguelens.llm.quality_classifier import score_quality
 from leaguelens.llm.quality_rules import quality_rules
@@ -84,3 +85,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document."""
     return scan_secrets(documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, by language."""
+    return audit_filters(documents(spark, folder), labels(spark, folder))

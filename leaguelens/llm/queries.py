@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables, with the settings used in production.
 
-Each function takes a session and a folder holding ``documents.parquet`` (and ``labels.parquet`` where
-a model learns from it) and returns one result for all documents.
+Each function takes a session and a folder holding ``documents.parquet`` (``labels.parquet`` where
+a model learns from it, ``embeddings.parquet`` for the vectors) and returns one result for all rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from leaguelens.llm.sharding import assign_shards
 from leaguelens.llm.simhash import near_duplicates
 from leaguelens.llm.suffix_dedup import remove_repeats
 from leaguelens.llm.toxicity import score_toxicity
+from leaguelens.llm.whitening import whiten
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +91,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each text filter removes in every order of the filters, by language."""
     return audit_filters(documents(spark, folder), labels(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding on the four strongest components, scaled to variance 1."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))

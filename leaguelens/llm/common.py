@@ -42,9 +42,9 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, "key").dropDuplicates(["key"]).select("row.*")
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """True for the quarter of ids kept apart from training."""
-    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 4 == 2
+def held_out(doc_id: str = "doc_id", of: int = 4) -> Column:
+    """True for the ids kept apart from training, one in ``of``."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % of == 2
 
 
 def clean_labels(labels: DataFrame, label: str) -> DataFrame:

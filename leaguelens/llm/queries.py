@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguelens.llm.context_mixing import score_texts
 from leaguelens.llm.exact_dedup import exact_duplicates
 from leaguelens.llm.filter_audit import audit_filters
 from leaguelens.llm.packing import pack_documents
@@ -96,3 +97,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of every embedding on the four strongest components, scaled to variance 1."""
     return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model learnt from the documents finds each of them."""
+    return score_texts(documents(spark, folder))

@@ -11,11 +11,11 @@ The relations meet only on keys that are unique in them, so no key is hot.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from leaguelens.llm.common import SPACES, clean_labels, row_key, text_of, written
 
@@ -61,25 +61,19 @@ def failing_relations(docs: DataFrame, labels: DataFrame, part: str) -> tuple[Da
     return rows, {f: written(df.select(_RELATION), f"failing-{f}") for f, df in failing.items()}
 
 
-def removals(failing: dict[str, DataFrame]) -> DataFrame:
-    """Per filter, set of earlier filters and part: the documents removed, and the good and toxic ones among them.
+def removals(name: str, failing: dict[str, DataFrame]) -> DataFrame:
+    """For one filter, by set of earlier filters and part: the documents removed, and the good and toxic ones among them.
 
     Columns: ``filter``, ``earlier`` (letters in order), ``part``, ``removed``, ``good_lost`` and ``toxic_lost``.
     """
-    branches = []
-    for name, relation in failing.items():
-        others = sorted(set(failing) - {name})
-        left = {(): relation}
-        for earlier in (s for size in range(1, len(others) + 1) for s in combinations(others, size)):
-            left[earlier] = left[earlier[:-1]].join(failing[earlier[-1]].select("key").hint("merge"), "key", "left_anti")
-        branches += [df.select(F.lit(name).alias("filter"), F.lit("".join(s)).alias("earlier"), *_RELATION[1:]) for s, df in left.items()]
-    rows = branches[0]
-    for branch in branches[1:]:
-        rows = rows.union(branch)
+    others = sorted(set(failing) - {name})
+    left = {(): failing[name]}
+    for earlier in (s for size in range(1, len(others) + 1) for s in combinations(others, size)):
+        left[earlier] = left[earlier[:-1]].join(failing[earlier[-1]].select("key").hint("merge"), "key", "left_anti")
+    rows = reduce(DataFrame.union, [df.select(F.lit("".join(s)).alias("earlier"), *_RELATION[1:]) for s, df in left.items()])
     count = lambda weight: F.sum(F.col("copies") * weight)
-    return rows.groupBy("filter", "earlier", "part").agg(
-        count(F.lit(1)).alias("removed"), count(F.col("good")).alias("good_lost"), count(F.col("toxic")).alias("toxic_lost")
-    )
+    sums = [count(F.lit(1)).alias("removed"), count(F.col("good")).alias("good_lost"), count(F.col("toxic")).alias("toxic_lost")]
+    return rows.groupBy(F.lit(name).alias("filter"), "earlier", "part").agg(*sums)
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame, part: str = "lang") -> DataFrame:
@@ -93,7 +87,8 @@ def audit_filters(docs: DataFrame, labels: DataFrame, part: str = "lang") -> Dat
     fail no other filter), ``good_lost`` and ``toxic_lost`` (labelled documents among the removed) and ``shapley`` (its removals summed over all orders).
     """
     rows, failing = failing_relations(docs, labels, part)
-    counts = written(removals(failing), "filter-removals")
+    # one job a filter: a single plan of all joins takes too much of the driver's memory where there are many partitions
+    counts = reduce(DataFrame.union, [written(removals(f, failing), f"removals-{f}") for f in failing])
     letters = sorted(failing)
     steps = [
         F.struct(F.lit("".join(order)).alias("filter_order"), F.lit(i + 1).alias("step"), F.lit(f).alias("filter"), F.lit("".join(sorted(order[:i]))).alias("earlier"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.functions import to_int
 from leaguelens.operators import latest_per_key, maintenance
-from leaguelens.plans import brackets, catalog, drafts, leagues, lineups, members, odds, projections, records, scoring, standings, transactions, waivers
+from leaguelens.plans import brackets, catalog, drafts, history, leagues, lineups, market, members, odds, projections, records, scoring, standings, transactions, waivers
 from leaguelens.session import work_folder
 from leaguelens.sources import calendar, files, keys, landed
 from leaguelens.tables import SNAPSHOT_TABLES, TS, load_tables
@@ -313,10 +313,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     m = load_tables(spark, root).matchups
-    back = files.csv_round_trip(m, work_folder(spark, "matchups_csv"))
-    return back.select(
-        "week", "team_1_key", "team_2_key", "matchup_recap_title", "team_1_points", "winner_team_key", TS
-    )
+    return files.csv_round_trip(m, work_folder(spark, "matchups_csv"))
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -331,10 +328,7 @@ def publish_league_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Newest roster row per (week, team, player); a NULL week is a key value of its own."""
-    r = load_tables(spark, root).rosters
-    return latest_per_key(r, SNAPSHOT_TABLES["rosters"].key).select(
-        "week", "team_key", "player_key", "selected_position", "primary_position", TS
-    )
+    return latest_per_key(load_tables(spark, root).rosters, SNAPSHOT_TABLES["rosters"].key)
 
 
 def record_book(spark: SparkSession, root: str) -> DataFrame:
@@ -357,3 +351,17 @@ def load_landed_responses(spark: SparkSession, root: str) -> DataFrame:
     """Load all landed responses into a new store and return its contents."""
     responses = spark.read.parquet(f"{root}/league_responses.parquet")
     return landed.load_landed_responses(responses, work_folder(spark, "league-store"), first=True)
+
+
+def _season_rows(spark: SparkSession, root: str) -> DataFrame:
+    return landed.write_rows(spark.read.parquet(f"{root}/season_responses.parquet"), work_folder(spark, "season-rows"))
+
+
+def standings_history(spark: SparkSession, root: str) -> DataFrame:
+    """Standings as they stood at any load time, from the landed responses of a season."""
+    return history.standings_history(_season_rows(spark, root))
+
+
+def player_market(spark: SparkSession, root: str) -> DataFrame:
+    """Players added and dropped in each of the provider's own weeks, from the landed responses of a season."""
+    return market.player_market(_season_rows(spark, root))

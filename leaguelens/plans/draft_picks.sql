@@ -16,8 +16,9 @@ slots AS (
 prof AS {{draft_player_profile}}
 SELECT p.draft_id, p.pick_no, p.round, p.roster_id, p.player_id, p.picked_by, s.draft_slot, false AS is_keeper,
        CASE WHEN pr.player_id IS NOT NULL THEN
-         struct_pack(first_name := pr.first_name, last_name := pr.last_name, team := pr.team, number := pr.number,
-                     news_updated := pr.news_updated, injury_status := pr.injury_status) END AS metadata
+         struct_pack(player_id := pr.player_id, first_name := pr.first_name, last_name := pr.last_name, team := pr.team, number := pr.number,
+                     news_updated := pr.news_updated, injury_status := pr.injury_status,
+                     years_exp := pr.years_exp, status := pr.status, sport := pr.sport) END AS metadata
 FROM picks p
 LEFT JOIN slots s ON s.league_key = p.league_key AND s.picked_by = p.picked_by
 LEFT JOIN prof pr ON pr.player_id = p.player_id

@@ -70,18 +70,17 @@ def matchup_results(t: Tables) -> DataFrame:
     )
 
 
-def team_games(t: Tables) -> DataFrame:
-    """Each game once from each side: team, opponent, points for and against, winner.
+def game_sides(games: DataFrame, *keep: str) -> DataFrame:
+    """Each game once from each side: team, opponent, points for and against, winner, and the columns ``keep``.
 
     Both sides come from one scan through ``inline`` of a two-element array.
     The winner is the declared winner when given, else the strictly higher
     scorer, else the opponent (a tie or unplayed game is a loss for both).
     """
-    m = latest_matchups(t)
     p1, p2 = to_decimal("team_1_points"), to_decimal("team_2_points")
     sides = mirror_sides(
-        m,
-        [to_int("week").alias("week"), F.col("winner_team_key").alias("declared")],
+        games,
+        [*keep, to_int("week").alias("week"), F.col("winner_team_key").alias("declared")],
         {
             "team_key": (F.col("team_1_key"), F.col("team_2_key")),
             "opponent_key": (F.col("team_2_key"), F.col("team_1_key")),
@@ -94,6 +93,7 @@ def team_games(t: Tables) -> DataFrame:
         F.when(F.col("points_for") > F.col("points_against"), F.col("team_key")).otherwise(F.col("opponent_key")),
     )
     return sides.select(
+        *keep,
         league_of("team_key").alias("league_key"),
         "week",
         "team_key",
@@ -104,15 +104,17 @@ def team_games(t: Tables) -> DataFrame:
     )
 
 
-def weekly_rankings(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
-    """Team-week standings with weekly and running results and four ranks."""
-    games = team_games(t)
-    names = team_names(t)
-    lw = ["league_key", "week"]
-    lt = ["league_key", "team_key"]
+def team_games(t: Tables) -> DataFrame:
+    """The latest state of each game, once from each side."""
+    return game_sides(latest_matchups(t))
+
+
+def rank_weeks(sides: DataFrame, *apart: str, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+    """``sides`` with weekly and running results and four ranks, for each value of the columns ``apart`` on its own."""
+    lw = [*apart, "league_key", "week"]
+    lt = [*apart, "league_key", "team_key"]
     df = (
-        games.join(names, ["week", "team_key"], "left")
-        .repartition("league_key")
+        sides.repartition(*apart, "league_key")
         .withColumn("points_rank", rank_desc(lw, "points_for"))
         .withColumn(
             "week_wins",
@@ -128,24 +130,41 @@ def weekly_rankings(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
         .withColumn("total_pts_rank", rank_desc(lw, "running_points_for"))
     )
     overall = F.rank().over(Window.partitionBy(*lw).orderBy("wins_rank", "total_pts_rank"))
-    return df.select(
+    types = {
+        "running_points_for": "decimal(18,2)",
+        "running_points_against": "decimal(18,2)",
+        "points_rank": "int",
+        "week_wins": "int",
+        "week_losses": "int",
+        "running_total_wins": "bigint",
+        "running_total_losses": "bigint",
+        "wins_rank": "int",
+        "total_pts_rank": "int",
+    }
+    return df.withColumn("overall_rank", overall.cast("int")).withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def weekly_rankings(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
+    """Team-week standings with weekly and running results and four ranks."""
+    named = team_games(t).join(team_names(t), ["week", "team_key"], "left")
+    return rank_weeks(named, rules=rules).select(
         "league_key",
         "week",
         "team_key",
         "name",
         "points_for",
-        F.col("running_points_for").cast("decimal(18,2)").alias("running_points_for"),
+        "running_points_for",
         "points_against",
-        F.col("running_points_against").cast("decimal(18,2)").alias("running_points_against"),
+        "running_points_against",
         "winner_team_key",
-        F.col("points_rank").cast("int").alias("points_rank"),
-        F.col("week_wins").cast("int").alias("week_wins"),
-        F.col("week_losses").cast("int").alias("week_losses"),
-        F.col("running_total_wins").cast("bigint").alias("running_total_wins"),
-        F.col("running_total_losses").cast("bigint").alias("running_total_losses"),
-        F.col("wins_rank").cast("int").alias("wins_rank"),
-        F.col("total_pts_rank").cast("int").alias("total_pts_rank"),
-        overall.cast("int").alias("overall_rank"),
+        "points_rank",
+        "week_wins",
+        "week_losses",
+        "running_total_wins",
+        "running_total_losses",
+        "wins_rank",
+        "total_pts_rank",
+        "overall_rank",
     )
 
 

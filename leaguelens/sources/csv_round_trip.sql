@@ -1,4 +1 @@
-SELECT nullif(week, '') AS week, nullif(team_1_key, '') AS team_1_key, nullif(team_2_key, '') AS team_2_key,
-       nullif(matchup_recap_title, '') AS matchup_recap_title, nullif(team_1_points, '') AS team_1_points,
-       nullif(winner_team_key, '') AS winner_team_key, inserted_timestamp
-FROM matchups
+SELECT nullif(COLUMNS(* EXCLUDE (inserted_timestamp)), ''), inserted_timestamp FROM matchups

@@ -15,10 +15,12 @@ readers take the earliest copy of a row that was written twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.functions import first_non_blank, is_blank
+from leaguelens.functions import blank_null, first_non_blank, is_blank
 from leaguelens.session import work_folder
 from leaguelens.sources.response_tables import RESPONSE_ENDPOINTS, RESPONSE_TABLES
 from leaguelens.sources.versions import new_load_id
@@ -49,9 +51,9 @@ def _lists(lists: dict[str, list[str]]) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """``responses`` with ``tables`` (table name to rows, each a map of text) and ``reason``, NULL if the response can be loaded."""
-    parsed = responses.withColumn(
-        "tables", F.when(F.col("payload").rlike(r"^\s*\{"), F.from_json("payload", "map<string,array<map<string,string>>>"))
-    )
+    tables = F.when(F.col("payload").rlike(r"^\s*\{"), F.from_json("payload", "map<string,array<map<string,string>>>"))
+    # as a generator's output each payload is parsed once, however often the tables are used
+    parsed = responses.select("*", F.explode(F.array(tables)).alias("tables"))
     fed = F.element_at(_lists(RESPONSE_ENDPOINTS), F.col("endpoint"))
     columns = _lists({table: [*names, TS] for table, names in RESPONSE_TABLES.items()})
     strange = lambda table, rows: F.exists(
@@ -83,6 +85,33 @@ def response_contents(parsed: DataFrame) -> DataFrame:
     return rows.select("table_name", content.alias("content"), TS).groupBy("table_name", "content").agg(F.min(TS).alias(TS))
 
 
+def write_rows(responses: DataFrame, folder: str) -> DataFrame:
+    """Write every row of the loadable responses to ``folder``, one part for each table, and read them back.
+
+    Unlike ``response_contents`` this keeps all copies, so that views can tell what held when.  Columns: ``table_name``, ``row`` (a map of
+    text), ``week`` (the response's), the load time and ``place``, which orders rows of one load time: by file name, then as in the file.
+    """
+    tables = parse_responses(responses).where("reason IS NULL").select("week", "response_file", TS, F.explode("tables").alias("table_name", "rows"))
+    rows = tables.select("*", F.posexplode("rows").alias("at", "row")).where("row IS NOT NULL")
+    rows = rows.select("row", "week", F.col(TS).cast("timestamp_ntz").alias(TS), F.struct("response_file", "at").alias("place"), "table_name")
+    rows.write.partitionBy("table_name").parquet(folder)
+    return responses.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def landed_rows(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of one table from ``write_rows``, with load time and ``place``; blank text is NULL, a missing week the response's, else '0'."""
+    text = {c: blank_null(F.element_at("row", F.lit(c))) for c in columns}
+    if "week" in text:
+        text["week"] = first_non_blank(text["week"], "week", F.lit("0"))
+    return rows.where(F.col("table_name") == table).select(*[v.alias(c) for c, v in text.items()], TS, "place")
+
+
+def newest_landed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest of ``landed_rows`` for each key, reduced within each task before it is exchanged."""
+    rest = F.struct(*[c for c in rows.columns if c not in (*keys, TS, "place")])
+    return rows.groupBy(*keys).agg(F.max_by(rest, F.struct(TS, "place")).alias("newest")).select(*keys, "newest.*")
+
+
 def landed_contents(spark: SparkSession, store: str) -> DataFrame:
     """Every distinct row loaded into ``store``: ``table_name``, ``content`` and its earliest load time."""
     stored = spark.read.schema(_CONTENTS).parquet(f"{store}/contents")

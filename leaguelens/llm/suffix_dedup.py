@@ -3,14 +3,16 @@
 A passage counts from ``WIDTH`` bytes on.  All windows of that width are dealt to shards by their smallest
 hash of ``GRAM`` neighbouring bytes: equal windows have the same one, so they meet, and windows that follow each other
 mostly share it and travel together as one segment.  Segments whose hash occurs once in the corpus never leave
-their document, unless they repeat a window themselves, as periodic text does.  Of equal segments one is kept with its count, and the different ones of a shard get a suffix array
-by induced sorting.  Its permuted common prefixes tell which windows start anywhere else.
+their document, unless they repeat a window themselves, as periodic text does.  Of equal segments a task sends one, and their bytes are
+shuffled once.  The different segments of a shard get a suffix array by induced sorting.  Its permuted common prefixes tell which windows start anywhere else.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,9 @@ SLICE_BITS = 21
 ARRAY_BYTES = 1 << 20
 FULL_SHARD = 10_000
 _BLOCK = 1 << 20
+# Digests by which a task knows the segments that it has sent before.
+_SENT = 500_000
+_ROWS = 10_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
@@ -102,7 +107,13 @@ def _runs(flags: np.ndarray) -> list[int]:
 
 def _repeats(found: DataFrame, width: int, full_shard: int) -> DataFrame:
     """``digest`` of each different segment with repeated windows and their ``runs``; of an overfull shard NULL runs and the ``segment``."""
-    different = found.groupBy("digest").agg(F.first("hash").alias("hash"), F.first("segment").alias("segment"), F.count(F.lit(1)).alias("n"))
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, bytes, int]]:
+        """(hash, digest, segment, rows) of each segment; its rows follow each other, one with the bytes first."""
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (h, digest), same in groupby(rows, key=lambda r: r[:2]):
+            segment = next(same)[2]
+            yield h, digest, segment, 1 + sum(1 for _ in same)
 
     def rows(digests: list, runs: list, own: list | None = None) -> pa.RecordBatch:
         kinds = [pa.binary(), pa.list_(pa.int32()), pa.binary()]
@@ -118,31 +129,29 @@ def _repeats(found: DataFrame, width: int, full_shard: int) -> DataFrame:
         return len(shard) == 1 and (shard[0][2] > 1 or not repeats_itself(shard[0][1], 0, len(shard[0][1]) - width + 1, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size, shard, now, full = [], 0, [], None, False
-        for batch in batches:
-            alone = []
-            for h, d, s, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if h != now:
-                    if single(shard):
-                        alone += [x for x in shard if x[2] > 1]
-                    else:
-                        ready += shard
-                        size += sum(len(x[1]) for x in shard)
-                    shard, now, full = [], h, False
-                if size >= ARRAY_BYTES:
-                    yield solved(ready)
-                    ready, size = [], 0
-                shard.append((d, s, n))
+        ready, alone, size = [], [], 0
+        for _, entries in groupby(different(batches), key=lambda r: r[0]):
+            shard, full = [], False
+            for _, digest, segment, n in entries:
+                shard.append((digest, segment, n))
                 if full or len(shard) > full_shard:
                     yield rows([x[0] for x in shard], [None] * len(shard), [x[1] for x in shard])
                     shard, full = [], True
-            yield rows([d for d, _, _ in alone], [[0, len(s) - width + 1] for _, s, _ in alone])
-        if not single(shard) or shard[0][2] > 1:
-            ready += shard
+            if single(shard):
+                alone += [(d, [0, len(s) - width + 1]) for d, s, n in shard if n > 1]
+            else:
+                ready += shard
+                size += sum(len(x[1]) for x in shard)
+            if size >= ARRAY_BYTES or len(alone) >= _ROWS:
+                yield solved(ready)
+                yield rows([d for d, _ in alone], [r for _, r in alone])
+                ready, alone, size = [], [], 0
         yield solved(ready)
+        yield rows([d for d, _ in alone], [r for _, r in alone])
 
-    dealt = different.select("hash", "digest", "segment", "n").repartition("hash").sortWithinPartitions("hash")
-    return dealt.mapInArrow(run, "digest binary, runs array<int>, segment binary")
+    # a third copy within a task tells nothing new
+    dealt = found.where("copy <= 2").select("hash", "digest", "segment").repartition("hash")
+    return dealt.sortWithinPartitions("hash", "digest", F.col("segment").isNull()).mapInArrow(run, "digest binary, runs array<int>, segment binary")
 
 
 def _count_windows(crowded: DataFrame, found: DataFrame, width: int) -> DataFrame:
@@ -176,6 +185,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM, full_s
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_hashes(rows, width, gram))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: Counter[bytes] = Counter()
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 body = text.as_py().encode()
@@ -183,16 +193,23 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, gram: int = GRAM, full_s
                     slot = _slot(hashes)
                     hit = np.flatnonzero((repeated.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1)
                     own = [body[a : b + width - 1] for a, b in zip(first[hit].tolist(), end[hit].tolist())]
+                    digests, copies = [hashlib.md5(s).digest() for s in own], []
+                    if len(sent) > _SENT:
+                        sent.clear()
+                    for digest in digests:
+                        sent[digest] += 1
+                        copies.append(sent[digest])
                     columns = [
                         pa.array([key] * len(own), pa.binary()),
                         pa.array(first[hit].astype(np.int64)),
                         pa.array(hashes[hit].view(np.int64)),
-                        pa.array([hashlib.md5(s).digest() for s in own], pa.binary()),
-                        pa.array(own, pa.binary()),
+                        pa.array(digests, pa.binary()),
+                        pa.array(copies, pa.int32()),
+                        pa.array([s if n == 1 else None for s, n in zip(own, copies)], pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "start", "hash", "digest", "segment"])
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "start", "hash", "digest", "copy", "segment"])
 
-    found = written(rows.select("key", "text").mapInArrow(cut, "key binary, start long, hash long, digest binary, segment binary"), "segments")
+    found = written(rows.select("key", "text").mapInArrow(cut, "key binary, start long, hash long, digest binary, copy int, segment binary"), "segments")
     solved = written(_repeats(found, width, full_shard), "repeated-windows")
     runs = solved.where("runs IS NOT NULL").select("digest", "runs").unionByName(_count_windows(solved.where("runs IS NULL"), found, width))
     spans = found.select("key", "start", "digest").join(runs, "digest").groupBy("key").agg(F.collect_list(F.struct("start", "runs")).alias("found"))

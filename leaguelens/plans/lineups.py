@@ -14,12 +14,13 @@ roster size) or by one league-week, so groups stay small at any scale.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions import blank_null, league_of, split_cents, team_number, to_decimal, to_int
 from leaguelens.operators import latest_rows
-from leaguelens.operators.joins import bounded_broadcast
 from leaguelens.operators.collect import map_sorted, sorted_entries
 from leaguelens.operators.reshape import top_k_by_category
 from leaguelens.plans.leagues import league_headers, nfl_state
@@ -29,6 +30,10 @@ from leaguelens.rules import DEFAULT_RULES, RESERVE_POSITIONS, LeagueRules
 from leaguelens.session import checkpoint_dir
 from leaguelens.tables import TS, Tables
 
+# Games whose keys a scan is filtered by, and leagues that are broadcast, at most.
+_FEW_GAMES = 20
+_FEW_LEAGUES = 200_000
+
 
 def lineup_entries(t: Tables, rules: LeagueRules = DEFAULT_RULES, newest_slot: bool = False) -> DataFrame:
     """Kept lineup entries: (league_id, week, team_key, roster_id, player_key, selected_position, starter_key).
@@ -236,22 +241,27 @@ def team_lineups(entries: DataFrame) -> DataFrame:
 def scoped_to_leagues(t: Tables, leagues: DataFrame) -> Tables:
     """The bundle with its team and player tables cut to the given leagues before any window or aggregation.
 
-    The league list is broadcast when it is provably small (checked), so
-    the large tables are filtered in their scan stage and only the rows of
-    those leagues are shuffled; otherwise the cut is a shuffle semi-join.
+    The leagues' games, one or a few, are looked up first: all keys start with their game, so scans skip the row
+    groups of other seasons.  The league list is broadcast when it is provably small (counted in the same job), so only the
+    rows of those leagues are shuffled; otherwise the cut is a shuffle semi-join.
     """
-    keep = bounded_broadcast(leagues.select(F.col("league_key").alias("_league")))
-
-    def cut(df: DataFrame, league: Column) -> DataFrame:
+    keep = leagues.select(F.col("league_key").alias("_league"))
+    games = keep.groupBy(F.split_part("_league", F.lit("."), F.lit(1)).alias("game")).count().limit(_FEW_GAMES + 1).collect()
+    if len(games) <= _FEW_GAMES and sum(g["count"] for g in games) <= _FEW_LEAGUES:
+        keep = F.broadcast(keep)
+
+    def cut(df: DataFrame, league: Column, *keys: str) -> DataFrame:
+        if 0 < len(games) <= _FEW_GAMES:
+            df = df.where(reduce(Column.__or__, [F.col(k).startswith(f"{g.game}.") for k in keys for g in games]))
         return df.join(keep, league == keep["_league"], "left_semi")
 
     # both sides of a game belong to one league; a bye has one side only
     of_game = league_of(F.coalesce(blank_null("team_1_key"), "team_2_key"))
     return t.replaced(
-        rosters=lambda: cut(t.rosters, league_of("team_key")),
-        teams=lambda: cut(t.teams, league_of("team_key")),
-        matchups=lambda: cut(t.matchups, of_game),
-        player_stats=lambda: cut(t.player_stats, F.col("league_key")),
+        rosters=lambda: cut(t.rosters, league_of("team_key"), "team_key"),
+        teams=lambda: cut(t.teams, league_of("team_key"), "team_key"),
+        matchups=lambda: cut(t.matchups, of_game, "team_1_key", "team_2_key"),
+        player_stats=lambda: cut(t.player_stats, F.col("league_key"), "league_key"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import random
 import tempfile
 
 import pytest
@@ -90,6 +91,26 @@ def test_stream_standings_equal_batch_after_restart(spark):
     assert got == want and len(got) == 4
 
 
+def test_stream_standings_in_any_arrival_order(spark):
+    lg = "423.l.4"
+    # scores that return to an earlier value, identical polls, and two contents with one load time
+    polls = [("50.00", 1), ("50.00", 2), ("61.00", 3), ("50.00", 4), ("50.00", 5), ("50.00", 6), ("48.00", 6)]
+    rows = [("1", team(lg, 1), team(lg, 2), lg, points, "49.00", "", load(n)) for points, n in polls]
+    rows.append(("2", team(lg, 2), team(lg, 1), lg, "70.00", "71.00", "", load(2)))
+    tm = teams_frame(spark, lg, 2, range(1, 3), load(0))
+    m = text_frame(spark, MATCHUP_COLS, rows)
+    want = sorted(published_standings(Tables.of(spark, matchups=m, teams=tm)).collect())
+    for seed in (1, 2):
+        random.Random(seed).shuffle(rows)
+        base = tempfile.mkdtemp(prefix="stream-")
+        landing = {"matchups": f"{base}/land/matchups", "teams": f"{base}/land/teams"}
+        tm.write.parquet(landing["teams"])
+        for part in (rows[:2], rows[2:5], rows[5:]):
+            text_frame(spark, MATCHUP_COLS, part).coalesce(1).write.mode("append").parquet(landing["matchups"])
+            stream_standings(spark, landing, {"matchups": m.schema, "teams": tm.schema}, base, f"{base}/ckpt")
+        assert sorted(read_published(spark, f"{base}/published", published_schema()).collect()) == want
+
+
 PLAN_VIEWS = ["weekly_rankings", "player_stats_points", "matchup_team_box", "league_transactions", "draft_picks",
               "roster_team_week", "winners_bracket", "league_document"]
 

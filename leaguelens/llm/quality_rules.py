@@ -1,15 +1,18 @@
 """Quality rules: counts over words and lines, and bands of compression ratios.
 
 Text that repeats itself compresses far better than prose, and random characters
-far worse.  Whole documents and fixed chunks are compressed with zstandard; a
-document is kept if its ratio lies within the band for its length and no large
-share of its chunks lies outside the band for chunks.
+far worse.  Whole documents and fixed chunks are compressed with zstandard.  How far
+a script's characters compress by themselves says nothing about repetition, so a
+text's repetition is its compressed size against the size it would have if each
+character were coded alone, by its frequency.  Limits depend on the length.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import log2
+from string import punctuation
 
 import pyarrow as pa
 import zstandard
@@ -20,28 +23,32 @@ from leaguelens.llm.common import text_of
 
 SYMBOLS = "#*$%&|<>"
 CHUNK = 4096
-# Bytes of text up to which a band holds, the lowest and the highest allowed ratio of
-# text to compressed size. The highest are those of text labelled good, and a twentieth
-# more. The lowest lie between good text and random characters in base64 (at most 1.33),
-# which can't be told apart up to 200 bytes. Good text joined to over 32 KB reaches 2.6,
-# and the last band leaves room for longer.
-BANDS = [
-    (200, 0.0, 1.55),
-    (400, 1.18, 1.75),
-    (700, 1.3, 1.93),
-    (1_000, 1.4, 2.05),
-    (2_000, 1.5, 2.26),
-    (4_096, 1.5, 2.33),
-    (8_192, 1.5, 2.45),
-    (32_768, 1.5, 2.6),
-    (float("inf"), 1.5, 3.0),
+# Characters up to which a limit holds, and the highest repetition: that of text labelled good,
+# and a twentieth more. Good text joined to over 32 KB needs the room of the last.
+PROSE = [
+    (400, 0.92),
+    (700, 0.96),
+    (1_000, 0.99),
+    (2_000, 1.1),
+    (4_096, 1.16),
+    (8_192, 1.22),
+    (32_768, 1.32),
+    (float("inf"), 1.6),
 ]
-CHUNK_BAND = (1.5, 2.35)
+# Source code repeats names and indentation. It is told by its share of ASCII punctuation:
+# prose has up to 0.04, noise of symbols 0.3.
+CODE = [(400, 1.7), (1_000, 2.7), (float("inf"), 3.4)]
+CODE_PUNCTUATION = (0.05, 0.2)
+# Bytes up to which a limit holds, and the lowest ratio of text to compressed size. They lie between
+# good text and random characters in base64 (at most 1.33), which can't be told apart up to 200
+# bytes. Scripts whose characters take several bytes have other ratios and aren't used to write random bytes.
+RANDOM = [(200, 0.0), (400, 1.18), (700, 1.3), (1_000, 1.4), (float("inf"), 1.5)]
+ONE_BYTE = 1.3
 BAD_CHUNKS = 0.5
 
 _SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, ratio double, bad_chunks double"
+    "base_failed boolean, kept boolean, ratio double, repetition double, bad_chunks double"
 )
 
 
@@ -64,15 +71,23 @@ def duplicate_lines(body: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def compression(body: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The ratio over the whole text, and the share of its full chunks outside ``CHUNK_BAND``."""
-    if not body:
-        return 1.0, 0.0
-    whole = len(body) / len(packer.compress(body))
-    chunks = [body[i : i + CHUNK] for i in range(0, len(body) - CHUNK + 1, CHUNK)]
-    low, high = CHUNK_BAND
-    bad = sum(not low <= CHUNK / len(packer.compress(c)) <= high for c in chunks)
-    return whole, bad / len(chunks) if chunks else 0.0
+def limit(limits: list[tuple[float, float]], size: int) -> float:
+    """The limit for a length."""
+    return next(value for most, value in limits if size <= most)
+
+
+def compression(text: str, counts: Counter, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
+    """Compression ratio and repetition of a text with these character counts, and whether both are within their limits."""
+    if not text:
+        return 1.0, 0.0, True
+    body = text.encode()
+    packed = len(packer.compress(body))
+    alone = sum(n * log2(len(text) / n) for n in counts.values()) / 8
+    low, high = CODE_PUNCTUATION
+    kind = CODE if low <= sum(counts[c] for c in punctuation) / len(text) <= high else PROSE
+    ratio, repetition = len(body) / packed, alone / packed
+    random = len(body) <= ONE_BYTE * len(text) and ratio < limit(RANDOM, len(body))
+    return ratio, repetition, not random and repetition <= limit(kind, len(text))
 
 
 def measure(text: str, packer: zstandard.ZstdCompressor) -> tuple:
@@ -81,8 +96,14 @@ def measure(text: str, packer: zstandard.ZstdCompressor) -> tuple:
     words = body.split()  # bytes split at exactly the six ASCII white space characters
     repeat = repeated_words(words)
     failed = len(words) < 10 or 100 * repeat > 20 * len(words)
-    ratio, bad = compression(body, packer)
-    low, high = next((a, b) for most, a, b in BANDS if len(body) <= most)
+    chunks = [text[i : i + CHUNK] for i in range(0, len(text), CHUNK)]
+    counts = [Counter(c) for c in chunks]
+    full = [compression(c, n, packer)[2] for c, n in zip(chunks, counts) if len(c) == CHUNK]
+    bad = full.count(False) / len(full) if full else 0.0
+    total = Counter()
+    for n in counts:
+        total.update(n)
+    ratio, repetition, within = compression(text, total, packer)
     return (
         len(words),
         len(text) - sum(map(text.count, " \t\n\v\f\r")),
@@ -90,8 +111,9 @@ def measure(text: str, packer: zstandard.ZstdCompressor) -> tuple:
         duplicate_lines(body),
         repeat,
         failed,
-        not failed and low <= ratio <= high and bad <= BAD_CHUNKS,
+        not failed and within and bad <= BAD_CHUNKS,
         ratio,
+        repetition,
         bad,
     )
 
@@ -101,10 +123,10 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space.  Documents of under ten words, NULL and empty
     texts among them, and documents with over a fifth of their words in repeated five-word windows fail.  The others
-    are kept if their compression ratios are within the bands.  Repeated rows each get their row.
+    are kept if they compress as text of their length does, and at least half of their full chunks too.  Repeated rows each get their row.
 
     Columns: ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``kept``, ``ratio`` and ``bad_chunks`` (share of chunks outside their band).
+    ``n_repeat_words``, ``base_failed``, ``kept``, ``ratio``, ``repetition`` and ``bad_chunks`` (share of chunks outside their limits).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

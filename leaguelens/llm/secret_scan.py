@@ -99,8 +99,23 @@ def looks_random(candidate: Column) -> Column:
     return F.when(least.isNull() | candidate.rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(candidate) >= least)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into as many blocks as a block has items, so that neither is long; at least one block."""
+    width = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), width)
+    return F.transform(starts, lambda i: F.slice(items, i, width))
+
+
 def _spans(text: Column, pattern: str, kind: int, holds) -> Column:
-    """Spans (start, kind, end) of the matches of ``pattern`` for which ``holds`` is true, in code points."""
+    """Spans (start, kind, end) of the matches of ``pattern`` for which ``holds`` is true, in code points.
+
+    Appending copies an array, so spans are gathered by block, from the block's start, and the blocks then put in their places.
+    """
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -111,8 +126,35 @@ def _spans(text: Column, pattern: str, kind: int, holds) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"))
     none = F.array().cast(_SPAN)
+
+    def place(state: Column, block: Column) -> Column:
+        at = state["at"]
+        moved = F.transform(
+            block["out"], lambda s: F.struct((at + s["start"]).alias("start"), s["kind"].alias("kind"), (at + s["end"]).alias("end"))
+        )
+        return F.struct((at + block["at"]).alias("at"), F.concat(state["out"], F.array(moved)).alias("out"))
+
     start = F.struct(F.lit(0).alias("at"), none.alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s["out"])).otherwise(none)
+    blocks = F.transform(_once(pieces, _blocks), lambda b: F.aggregate(b, start, step))
+    outer = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("out"))
+    return F.when(text.rlike(pattern), F.aggregate(blocks, outer, place, lambda s: F.flatten(s["out"]))).otherwise(none)
+
+
+def _not_covered(spans: Column, base: Column) -> Column:
+    """The ``spans`` that ``base``, sorted by start, doesn't cover without a gap; only blocks of ``base`` near a span are walked."""
+    blocks = F.transform(
+        _blocks(base),
+        lambda b: F.struct(
+            b.alias("spans"), F.array_min(b)["start"].alias("first"), F.array_max(F.transform(b, lambda s: s["end"])).alias("last")
+        ),
+    )
+
+    def reach(s: Column, blocks: Column) -> Column:
+        near = F.filter(blocks, lambda b: (b["first"] < s["end"]) & (b["last"] > s["start"]))
+        walked = F.flatten(F.transform(near, lambda b: b["spans"]))
+        return F.aggregate(walked, s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+
+    return _once(blocks, lambda bs: F.filter(spans, lambda s: reach(s, bs) < s["end"]))
 
 
 def _with_spans(docs: DataFrame, *carried: Column) -> DataFrame:
@@ -127,9 +169,7 @@ def _with_spans(docs: DataFrame, *carried: Column) -> DataFrame:
     )
     names = [c for c in found.columns if not c.startswith("_")]
     based = found.select(*names, "_random", F.array_sort(F.concat("_assign", "_access", "_hex")).alias("base"))
-    # How far the base spans, in order of their starts, cover a random string without a gap.
-    reach = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
-    more = F.filter("_random", lambda s: reach(s) < s["end"])
+    more = _not_covered(F.col("_random"), F.col("base"))
     return based.select(*names, "base", F.array_sort(F.concat("base", more)).alias("spans"))
 
 

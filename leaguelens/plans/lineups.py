@@ -171,6 +171,8 @@ def optimal_lineup(t: Tables, rules: LeagueRules = DEFAULT_RULES) -> DataFrame:
     positions = latest_rows(t.rosters, ["week", "team_key", "player_key"], ["primary_position"]).select(
         to_int("week").alias("week"), "team_key", "player_key", "primary_position"
     )
+    # as many rows as the lineups, though rosters compress so well that the planner would broadcast them
+    positions = positions.hint("merge")
     caps = {p: rules.slot_caps[p] for p in ("QB", "RB", "WR", "TE", "DEF") if p in rules.slot_caps}
     cap = F.lit(0)
     for p, n in caps.items():

@@ -1,9 +1,9 @@
 """Scoring: weighted fantasy points per stat and per player-week, and scoring settings.
 
 ``player_stats`` is the largest table and one busy league can hold a large
-share of it.  Its rows are resolved to their latest snapshot on the full
-(league, week, player, stat) key, which spreads a busy league over many
-tasks.  The per-game stat categories are broadcast behind a size check,
+share of it.  Its rows are spread by league and player over as many tasks
+as they need, which also spreads a busy league; latest snapshots, weekly and
+season points then need no other pass over them.  The per-game stat categories are broadcast behind a size check,
 because their join key (game, stat) has few distinct values; the per-league
 weights join on (league, stat), where adaptive skew handling splits a busy
 league's partitions if the weights are too large to broadcast.
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions import blank_null, parse_key_part, slugify, to_decimal, to_int
-from leaguelens.operators import latest_rows
+from leaguelens.operators import latest_rows, spread
 from leaguelens.operators.joins import backfill, bounded_broadcast
 from leaguelens.rules import SCORING_WEIGHTS
 from leaguelens.tables import TS, Tables
 
 STAT_KEY = ["league_key", "week", "player_key", "stat_id"]
+PLAYER_KEY = ["league_key", "player_key"]
 
 
 def stat_categories_by_game(t: Tables) -> DataFrame:
@@ -59,7 +60,7 @@ def latest_weights(t: Tables) -> DataFrame:
 
 def _weighted_stats(t: Tables) -> DataFrame:
     """Latest stat rows with their league weight: value, modifier and points per stat."""
-    stats = latest_rows(t.player_stats, STAT_KEY, ["stat_value", "total_points"])
+    stats = latest_rows(spread(t.player_stats.select(*STAT_KEY, "stat_value", "total_points", TS), PLAYER_KEY), STAT_KEY, ["stat_value", "total_points"])
     # Weights have one row per (league, stat); a busy league concentrates
     # its stats on a few dozen join keys, so the weights are broadcast when
     # their row count allows it, else adaptive execution splits the skew.
@@ -85,9 +86,8 @@ def _weighted_stats(t: Tables) -> DataFrame:
 
 def _scored_stats(t: Tables) -> DataFrame:
     cats = bounded_broadcast(stat_categories_by_game(t))
-    names = latest_rows(t.players, ["league_key", "player_key"], ["full_name"]).select(
-        "league_key", "player_key", "full_name"
-    )
+    # the stats are dealt out by this key already, so only the names are shuffled
+    names = latest_rows(t.players, PLAYER_KEY, ["full_name"]).select(*PLAYER_KEY, "full_name").hint("merge")
     return (
         _weighted_stats(t)
         .withColumn("game", parse_key_part("league_key", 1))

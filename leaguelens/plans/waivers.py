@@ -25,14 +25,15 @@ def free_agents(t: Tables) -> DataFrame:
     """Per league, the scored players on none of its current rosters, with season and recent points.
 
     ``recent_points`` covers the league's last ``RECENT_WEEKS`` weeks.  ``position_rank`` ranks a league's free players of
-    one position by season points, highest first; ties share a rank.  Points are summed per player before they
-    are ranked, so a busy league brings one row per player to its windows.
+    one position by season points, highest first; ties share a rank.  Points are summed per player and week first,
+    so a busy league brings few rows to its windows and the stats are read once.
     """
     points = player_week_points(t).select("league_key", "player_key", "week", "fantasy_points")
-    last = points.groupBy(F.col("league_key").alias("league")).agg(F.max("week").alias("last_week"))
+    # a league has few weeks of each player, however often its stats were polled
+    last = F.max("week").over(Window.partitionBy("league_key"))
     recent = F.when(F.col("week") > F.col("last_week") - RECENT_WEEKS, F.col("fantasy_points"))
     season = (
-        points.join(last, F.col("league_key").eqNullSafe(F.col("league")))
+        points.withColumn("last_week", last)
         .groupBy("league_key", "player_key")
         .agg(
             F.sum("fantasy_points").cast("decimal(18,2)").alias("season_points"),
@@ -40,7 +41,7 @@ def free_agents(t: Tables) -> DataFrame:
             F.sum(recent).cast("decimal(18,2)").alias("recent_points"),
         )
     )
-    names = latest_rows(t.players, ["league_key", "player_key"], ["full_name"]).drop(TS)
+    names = latest_rows(t.players, ["league_key", "player_key"], ["full_name"]).drop(TS).hint("merge")
     positions = player_data(t).select(F.col("player_id").alias("player_key"), "position")
     rank = F.rank().over(Window.partitionBy("league_key", "position").orderBy(F.col("season_points").desc_nulls_last()))
     return (

@@ -40,3 +40,8 @@ def test_only_dimensions_are_broadcast(spark, sf_small):
 def test_stats_are_shuffled_once_for_season_points(spark, sf_small):
     stats = [line for line in plan(jobs.player_season_points(spark, sf_small)).splitlines() if "hashpartitioning(league_key" in line and "player_key" in line]
     assert len(stats) == 1
+
+
+def test_free_agents_read_the_stats_once(spark, sf_small):
+    scans = [line for line in plan(jobs.free_agents(spark, sf_small)).splitlines() if "FileScan" in line and "stat_value" in line]
+    assert len(scans) == 1

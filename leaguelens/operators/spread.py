@@ -16,18 +16,28 @@ ROWS_PER_TASK = 1_000_000
 # Tasks that share the rows of a key which comes very often, and the groups of keys in which such a key is looked for.
 _SHARES = 16
 _BUCKETS = 4096
+# Up to so many partitions a task sends its rows on as it reads them; for more, Spark first sorts them in memory.
+_UNSORTED = 200
 
 
 def _partitions(df: DataFrame, rows: int, rows_per_task: int) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / rows_per_task))
 
 
+def _deal(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
+    """Rows of equal ``keys`` together in ``n`` partitions; if they are very many, by way of fewer, so that no task sorts a large part of a file."""
+    if n > _UNSORTED:
+        # the filter keeps every row; without it Spark would merge the two steps
+        df = df.repartition(_UNSORTED, *keys).where(F.spark_partition_id() >= 0)
+    return df.repartition(n, *keys)
+
+
 def spread(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rows of equal ``keys`` together, in as many partitions as keep each near ``rows_per_task`` rows.
 
     Windows and groups on ``keys`` and further columns then need no other shuffle.  The rows are counted first.
     """
-    return df.repartition(_partitions(df, df.count(), rows_per_task), *keys)
+    return _deal(df, _partitions(df, df.count(), rows_per_task), keys)
 
 
 def fold(df: DataFrame, keys: Sequence[str], name: str, first: Column, merge: Callable[[str], Column], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

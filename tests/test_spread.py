@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def partitions(df):
+    """Partitions of every shuffle by ``k``, the last one first."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(k#.*?, (\d+)\)", plan(df))]
+
+
 def test_partitions_grow_with_the_rows(spark):
     df = spark.range(1000).withColumn("k", F.col("id") % 100)
     assert spread(df, ["k"], rows_per_task=500).rdd.getNumPartitions() == 8
@@ -21,6 +28,13 @@ def test_partitions_grow_with_the_rows(spark):
     assert dealt.select("k", F.spark_partition_id().alias("part")).distinct().count() == 100
 
 
+def test_no_task_sorts_what_it_sends_to_very_many_partitions(spark):
+    df = spark.range(1000).withColumn("k", F.col("id") % 500)
+    dealt = spread(df, ["k"], rows_per_task=4)
+    assert partitions(dealt) == [250, 200] and dealt.count() == 1000
+    assert dealt.select("k", F.spark_partition_id().alias("part")).distinct().count() == 500
+
+
 @pytest.mark.parametrize("often", [0, 400])
 def test_folding_matches_plain_counts(spark, often):
     rows = [(None, "x")] * often + [(f"k{i % 150}", None if i % 3 else "y") for i in range(300)]

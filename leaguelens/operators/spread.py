@@ -18,6 +18,8 @@ _SHARES = 16
 _BUCKETS = 4096
 # Up to so many partitions a task sends its rows on as it reads them; for more, Spark first sorts them in memory.
 _UNSORTED = 200
+# Grouping takes less memory for a row than windows do: its tasks take so many times the rows before a table is sent twice.
+_CROWDED = 5
 
 
 def _partitions(df: DataFrame, rows: int, rows_per_task: int) -> int:
@@ -51,8 +53,10 @@ def fold(df: DataFrame, keys: Sequence[str], name: str, first: Column, merge: Ca
     if rows <= rows_per_task:
         return df.groupBy(*keys).agg(first.alias(name))
     n = _partitions(df, rows, rows_per_task)
+    if rows <= _CROWDED * _UNSORTED * rows_per_task:
+        n = min(n, _UNSORTED)
     if max(counts) <= max(rows_per_task, 2 * rows / _BUCKETS):
-        return df.repartition(n, *keys).groupBy(*keys).agg(first.alias(name))
-    shares = df.withColumn("_share", F.spark_partition_id() % _SHARES).repartition(n, *keys, "_share")
+        return _deal(df, n, keys).groupBy(*keys).agg(first.alias(name))
+    shares = _deal(df.withColumn("_share", F.spark_partition_id() % _SHARES), n, [*keys, "_share"])
     parts = shares.groupBy(*keys, "_share").agg(first.alias(name))
-    return parts.repartition(n, *keys).groupBy(*keys).agg(merge(name).alias(name))
+    return _deal(parts, n, keys).groupBy(*keys).agg(merge(name).alias(name))

@@ -35,6 +35,12 @@ def test_no_task_sorts_what_it_sends_to_very_many_partitions(spark):
     assert dealt.select("k", F.spark_partition_id().alias("part")).distinct().count() == 500
 
 
+@pytest.mark.parametrize("most, want", [(4, [200]), (0.5, [2000, 200, 2000, 200])])
+def test_grouping_sends_to_few_partitions_at_a_time(spark, most, want):
+    df = spark.range(1000).withColumn("k", F.col("id") % 500)
+    assert partitions(fold(df, ["k"], "n", F.count(F.lit(1)), F.sum, rows_per_task=most)) == want
+
+
 @pytest.mark.parametrize("often", [0, 400])
 def test_folding_matches_plain_counts(spark, often):
     rows = [(None, "x")] * often + [(f"k{i % 150}", None if i % 3 else "y") for i in range(300)]

@@ -7,6 +7,7 @@ import json
 import os
 import random
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from builders import MATCHUP_COLS, load, team, teams_frame, text_frame
 from leaguelens import jobs
 from leaguelens.plans.standings import weekly_rankings
+from leaguelens.sources import versions
 from leaguelens.sources.files import csv_round_trip
 from leaguelens.sources.payloads import Route, UnknownColumnsError, load_league_payloads, route_payloads
 from leaguelens.streaming.standings import published_schema, published_standings, read_published, stream_standings
@@ -70,6 +72,16 @@ def test_load_is_idempotent(spark):
     assert once == twice == [("1", "t1", None, load(1))]
 
 
+def test_load_refreshes_tables_side_by_side(spark, monkeypatch):
+    # made-up payload; each refresh waits until another one has started
+    raw = _payloads(spark, [("roster", '{"teams": [{"team_key": "t1"}], "rosters": [{"team_key": "t1"}]}', "2023", "l", "1", load(1))])
+    both, refresh = threading.Barrier(2, timeout=60), versions.refresh
+    monkeypatch.setattr(versions, "refresh", lambda *args: (both.wait(), refresh(*args))[1])
+    routes = [Route("roster", "teams", "teams"), Route("roster", "rosters", "rosters")]
+    out = load_league_payloads(raw, tempfile.mkdtemp(prefix="load-"), routes, {"teams": ["team_key"], "rosters": ["team_key"]})
+    assert {name: [r.team_key for r in df.collect()] for name, df in out.items()} == {"teams": ["t1"], "rosters": ["t1"]}
+
+
 def test_stream_standings_equal_batch_after_restart(spark):
     lg = "423.l.3"
     m = text_frame(spark, MATCHUP_COLS, [
